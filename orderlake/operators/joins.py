@@ -27,3 +27,14 @@ def requested_keys(requests: DataFrame, kind: str) -> DataFrame:
     """Distinct non-NULL ``key_value`` of requests of one ``key_kind``, matched exactly (no trimming)."""
     return (requests.where((F.col("key_kind") == kind) & F.col("key_value").isNotNull())
             .select(F.col("key_value").alias(kind)).distinct())
+
+
+# Largest number of rows of a reference table (rules, panel specs) sent as a broadcast side.
+BROADCAST_ROW_LIMIT = 100_000
+
+
+def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """``df`` marked for broadcast when a count shows at most ``limit`` rows, else unchanged."""
+    if df.limit(limit + 1).count() <= limit:
+        return F.broadcast(df)
+    return df

@@ -32,6 +32,8 @@ def _norm(value):
     if hasattr(value, "tolist"):
         return tuple(value.tolist())
     if isinstance(value, dict):
+        if set(value) == {"key", "value"} and isinstance(value["key"], (list, tuple)):
+            return tuple(sorted(zip(value["key"], value["value"])))
         return tuple(sorted(value.items()))
     if isinstance(value, list):
         return tuple(value)
