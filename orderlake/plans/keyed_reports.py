@@ -8,14 +8,31 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.operators import keyed
 from orderlake.plans.order_reports import DEFAULT_RUN_TIME
-from orderlake.session import use_utc
+from orderlake.session import fresh_folder, use_utc
+from orderlake.sources import lake_writes
 from orderlake.sources.tables import KEY_REQUESTS, PROFILE_WRITES, landed_orders, read_table
 
 
+KEYED_ORDERS_TABLE = "keyed_orders"
+
+
+def rebuild_keyed_orders(spark: SparkSession, landed: DataFrame, table: str = KEYED_ORDERS_TABLE) -> str:
+    """Write the keyed orders table to a new location, then switch the catalog table to it.
+
+    Readers never see a half-written table, and the previous version stays
+    where it was until its owner removes it.
+    """
+    path = fresh_folder(spark, "keyed-orders")
+    keyed.keyed_orders(landed).repartitionByRange("order_id").write.mode("overwrite").parquet(path)
+    lake_writes.switch_table(spark, table, path)
+    return path
+
+
 def keyed_orders_rebuild(spark: SparkSession, root: str) -> DataFrame:
-    """The current row of every order id, all 26 line-zone columns."""
+    """Rebuild the keyed orders table from the line zone under ``root`` and read it through the catalog."""
     use_utc(spark)
-    return keyed.keyed_orders(landed_orders(spark, root))
+    rebuild_keyed_orders(spark, landed_orders(spark, root))
+    return spark.table(KEYED_ORDERS_TABLE)
 
 
 def lookup_orders(spark: SparkSession, root: str) -> DataFrame:

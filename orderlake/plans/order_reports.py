@@ -12,7 +12,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.operators import cleaning, dashboards, enrich, summaries
-from orderlake.session import use_utc
+from orderlake.session import fresh_folder, use_utc
+from orderlake.sources import lake_writes
 from orderlake.sources.tables import landed_orders
 
 # Run identity used when a caller does not give one.
@@ -87,3 +88,14 @@ def fact_table(spark: SparkSession, root: str, job_name: str = DEFAULT_JOB_NAME,
     """The 39-column fact table built from the typed line zone."""
     use_utc(spark)
     return enrich.fact_rows(cleaning.clean_orders(landed_orders(spark, root)), job_name, run_ts)
+
+
+def fact_from_landed_orders(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write the fact table from the line zone under ``root``, replacing only the order days present.
+
+    ``out`` defaults to a fresh folder under the shared root; the written
+    table is read back.
+    """
+    path = out or fresh_folder(spark, "processed-orders")
+    lake_writes.write_processed(fact_table(spark, root), path)
+    return spark.read.parquet(path).select(*enrich.PROCESSED_COLUMNS)

@@ -82,3 +82,12 @@ def partition_row_counts(spark: SparkSession, name: str) -> DataFrame:
     """Rows per (order_year, order_month, order_day) partition, read through the catalog table."""
     return (spark.table(name).groupBy(*PARTITION_COLUMNS).agg(F.count("*").alias("row_count"))
             .orderBy(*PARTITION_COLUMNS))
+
+
+def switch_table(spark: SparkSession, name: str, path: str, fmt: str = "parquet") -> None:
+    """Point catalog table ``name`` at ``path`` (created on first use); readers of the table switch with it."""
+    if spark.catalog.tableExists(name):
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+        spark.catalog.refreshTable(name)
+    else:
+        spark.catalog.createTable(name, path=path, source=fmt)
