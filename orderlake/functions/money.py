@@ -28,7 +28,3 @@ def money_avg(value: Column) -> Column:
     """Mean of a money column computed from the exact sum; NULL when no values."""
     return (F.sum(cents(value)) / F.count(value)).cast("double")
 
-
-def round_half_up(value: Column, places: int = 2) -> Column:
-    """Round a decimal half away from zero."""
-    return F.round(value, places)

@@ -10,7 +10,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from orderlake.operators.enrich import PARTITION_COLUMNS
 
@@ -78,12 +77,6 @@ def publish_table(spark: SparkSession, df: DataFrame, name: str, path: str) -> N
     spark.catalog.refreshTable(name)
 
 
-def partition_row_counts(spark: SparkSession, name: str) -> DataFrame:
-    """Rows per (order_year, order_month, order_day) partition, read through the catalog table."""
-    return (spark.table(name).groupBy(*PARTITION_COLUMNS).agg(F.count("*").alias("row_count"))
-            .orderBy(*PARTITION_COLUMNS))
-
-
 def switch_table(spark: SparkSession, name: str, path: str, fmt: str = "parquet") -> None:
     """Point catalog table ``name`` at ``path`` (created on first use); readers of the table switch with it."""
     if spark.catalog.tableExists(name):
