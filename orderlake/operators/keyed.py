@@ -104,6 +104,16 @@ def profiles_from_orders(landed: DataFrame, run_ts: dt.datetime) -> DataFrame:
     )
 
 
+def upsert_rows(current: DataFrame, updates: DataFrame, key: str) -> DataFrame:
+    """Whole-row replace by ``key``: rows of ``updates`` replace current rows with the same key.
+
+    Nothing accumulates and older values never fill the new row's NULLs.
+    The anti join shuffles on the key; a hot key only moves its own rows.
+    """
+    kept = current.join(updates.select(key).distinct(), key, "left_anti")
+    return kept.unionByName(updates, allowMissingColumns=True)
+
+
 def encode_orders(orders: DataFrame) -> DataFrame:
     """Stream records for orders: ``partition_key`` = customer id, ``data`` = base64 of the JSON order.
 

@@ -48,7 +48,9 @@ def hourly_patterns(spark: SparkSession, root: str) -> DataFrame:
 
 
 def summary_revenue_reconciliation(spark: SparkSession, root: str) -> DataFrame:
-    return summaries.summary_revenue_reconciliation(enriched_clean_orders(spark, root))
+    """The five summaries' order and revenue totals, built from clean orders staged once."""
+    staged = lake_writes.stage_table(enriched_clean_orders(spark, root), "clean-orders")
+    return summaries.summary_revenue_reconciliation(staged)
 
 
 def segment_distribution(spark: SparkSession, root: str) -> DataFrame:

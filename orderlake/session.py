@@ -47,21 +47,22 @@ def shared_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     When the setting is absent and the session runs in local mode, a fresh
-    private folder is created and recorded in the setting, so later calls in
-    the same session agree.  A non-local session without the setting is an
-    error: executors must not write to a machine-local folder.
+    private folder is created once per application, so later calls agree.
+    A non-local session without the setting is an error: executors must not
+    write to a machine-local folder.
     """
-    root = spark.conf.get(CHECKPOINT_CONF, None)
+    root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getConf().get(CHECKPOINT_CONF, None)
     if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError(f"{CHECKPOINT_CONF} must name a shared folder on a cluster")
-        root = tempfile.mkdtemp(prefix="orderlake-")
-        spark.conf.set(CHECKPOINT_CONF, root)
-    spark.sparkContext.setCheckpointDir(root)
+        app = spark.sparkContext.applicationId
+        root = _LOCAL_ROOTS.setdefault(app, tempfile.mkdtemp(prefix="orderlake-"))
     return root.rstrip("/")
 
 
+_LOCAL_ROOTS: dict[str, str] = {}
+
+
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder path under the shared root for one run of a job."""
     path = f"{shared_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"

@@ -11,6 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderlake.session import fresh_folder
+
 from orderlake.operators.enrich import PARTITION_COLUMNS
 
 # Upper bound of rows per written file, so one large day is split into many files.
@@ -84,3 +86,16 @@ def switch_table(spark: SparkSession, name: str, path: str, fmt: str = "parquet"
         spark.catalog.refreshTable(name)
     else:
         spark.catalog.createTable(name, path=path, source=fmt)
+
+
+def stage_table(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` once to a fresh folder under the shared root and read it back.
+
+    Later plans read the staged columns instead of recomputing ``df``; this
+    also cuts the lineage, so a lost executor re-reads files instead of
+    replaying the whole plan.
+    """
+    spark = df.sparkSession
+    path = fresh_folder(spark, purpose)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)

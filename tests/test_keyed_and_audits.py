@@ -90,3 +90,13 @@ def test_forecast_covers_the_horizon(spark, sf001):
     assert all(r.predicted_revenue >= 0 for r in rows)
     dates = [r.forecast_date for r in rows]
     assert dates == sorted(dates) and len(set(dates)) == 14
+
+
+def test_upsert_replaces_whole_rows(spark):
+    from orderlake.operators import keyed
+    current = spark.createDataFrame([("c1", 30, "NY"), ("c2", 40, "CA")], "customer_id string, age int, location string")
+    updates = spark.createDataFrame([("c2", None, "TX"), ("c3", 22, None)], "customer_id string, age int, location string")
+    rows = {r.customer_id: r for r in keyed.upsert_rows(current, updates, "customer_id").collect()}
+    assert set(rows) == {"c1", "c2", "c3"}
+    assert rows["c2"].age is None and rows["c2"].location == "TX"
+    assert rows["c1"].age == 30
