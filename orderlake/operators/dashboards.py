@@ -104,3 +104,17 @@ def cross_dimensions(enriched: DataFrame, dims: list[str] | None = None) -> Data
                  money_sum(F.col("total_amount")).alias("total_revenue"))
             .select(*dims, "grouping_level", "order_count", "unique_customers", "total_revenue")
             .orderBy("grouping_level", *dims))
+
+
+def promo_code_performance(enriched: DataFrame) -> DataFrame:
+    """Orders, revenue, average order value, average discount and order share per promo code.
+
+    Codes are compared exactly; orders without a code form the NULL row.
+    """
+    out = enriched.groupBy("promo_code_used").agg(
+        F.count("*").alias("order_count"),
+        money_sum(F.col("total_amount")).alias("total_revenue"),
+        money_avg(F.col("total_amount")).alias("avg_order_value"),
+        F.avg(F.col("discount_percentage").cast("double")).alias("avg_discount"),
+    )
+    return _with_share(out, "order_count", "order_share").orderBy(F.col("total_revenue").desc(), "promo_code_used")

@@ -85,6 +85,10 @@ def cross_dimensions(spark: SparkSession, root: str) -> DataFrame:
     return dashboards.cross_dimensions(enriched_clean_orders(spark, root))
 
 
+def promo_code_performance(spark: SparkSession, root: str) -> DataFrame:
+    return dashboards.promo_code_performance(enriched_clean_orders(spark, root))
+
+
 def fact_table(spark: SparkSession, root: str, job_name: str = DEFAULT_JOB_NAME,
                run_ts: dt.datetime = DEFAULT_RUN_TIME) -> DataFrame:
     """The 39-column fact table built from the typed line zone."""

@@ -197,3 +197,14 @@ SUMMARY_REVENUE_RECONCILIATION_SQL = CLEAN_ORDERS_CTE + """
 SELECT s.summary, n AS summed_orders, revenue AS summed_revenue
 FROM totals, (VALUES ('daily'), ('product'), ('segment'), ('payment_device'), ('hourly')) AS s(summary)
 """
+
+PROMO_CODE_PERFORMANCE_SQL = CLEAN_ORDERS_CTE + """
+SELECT promo_code_used,
+       count(*) AS order_count,
+       CAST(sum(CAST(total_amount AS DECIMAL(18,2))) AS DOUBLE) AS total_revenue,
+       avg(total_amount) AS avg_order_value,
+       avg(discount_percentage) AS avg_discount,
+       count(*) / sum(count(*)) OVER () AS order_share
+FROM clean
+GROUP BY promo_code_used
+"""

@@ -22,6 +22,7 @@ CASES = [
     ("drill_down", order_reports_sql.DRILL_DOWN_SQL),
     ("cross_dimensions", order_reports_sql.CROSS_DIMENSIONS_SQL),
     ("summary_revenue_reconciliation", order_reports_sql.SUMMARY_REVENUE_RECONCILIATION_SQL),
+    ("promo_code_performance", order_reports_sql.PROMO_CODE_PERFORMANCE_SQL),
 ]
 
 
