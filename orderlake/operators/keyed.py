@@ -90,7 +90,7 @@ def table_overview(landed: DataFrame, writes: DataFrame) -> DataFrame:
 
 def profiles_from_orders(landed: DataFrame, run_ts: dt.datetime) -> DataFrame:
     """A profile per customer from its latest order; every order resets the profile."""
-    stamp = run_ts.strftime("%Y-%m-%dT%H:%M:%S.%f")
+    stamp = run_ts.replace(tzinfo=None).isoformat()
     latest = cleaning.latest_per_key(landed.where(F.col("customer_id").isNotNull()), ["customer_id"],
                                      cleaning.landed_latest_order(landed))
     return latest.select(

@@ -90,7 +90,7 @@ FROM profile_writes WHERE customer_id IS NOT NULL
 CUSTOMER_PROFILES_FROM_ORDERS_SQL = """
 SELECT customer_id, customer_age AS age, customer_location AS location,
        customer_id || '@example.com' AS email, 0 AS total_purchases,
-       '2026-03-30T00:00:00.000000' AS created_date, '2026-03-30T00:00:00.000000' AS last_purchase_date
+       '2026-03-30T00:00:00' AS created_date, '2026-03-30T00:00:00' AS last_purchase_date
 FROM landed_orders
 WHERE customer_id IS NOT NULL
 QUALIFY row_number() OVER (
