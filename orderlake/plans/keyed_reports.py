@@ -23,7 +23,9 @@ def rebuild_keyed_orders(spark: SparkSession, landed: DataFrame, table: str = KE
     where it was until its owner removes it.
     """
     path = fresh_folder(spark, "keyed-orders")
-    keyed.keyed_orders(landed).repartitionByRange("order_id").write.mode("overwrite").parquet(path)
+    # Sorting files by customer lets Parquet row-group statistics skip data on customer lookups.
+    (keyed.keyed_orders(landed).repartitionByRange("order_id").sortWithinPartitions("customer_id")
+     .write.mode("overwrite").parquet(path))
     lake_writes.switch_table(spark, table, path)
     return path
 

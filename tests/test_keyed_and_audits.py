@@ -100,3 +100,11 @@ def test_upsert_replaces_whole_rows(spark):
     assert set(rows) == {"c1", "c2", "c3"}
     assert rows["c2"].age is None and rows["c2"].location == "TX"
     assert rows["c1"].age == 30
+
+
+def test_routing_keeps_each_customer_on_one_shard(spark, sf001):
+    from orderlake.operators import keyed
+    records = keyed.route_to_shards(keyed_reports.order_publish(spark, sf001), 4)
+    tagged = records.withColumn("shard", F.spark_partition_id()).select("partition_key", "shard").distinct()
+    spread = tagged.groupBy("partition_key").agg(F.count("*").alias("n"))
+    assert spread.where("n > 1").count() == 0
