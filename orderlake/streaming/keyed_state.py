@@ -1,0 +1,149 @@
+"""Keyed current state kept as a compacted table plus a change-log tail.
+
+A stream job appends each micro-batch's changes to a log partitioned by
+``batch_id``.  Every few batches the log is folded into a compacted table of
+current rows, written to a new version folder and partitioned by the columns
+the job's refresh groups by; a manifest row, written last, switches readers
+to it.  The current state is then the compacted table plus the short tail of
+log batches written since, so a refresh of a few groups reads those groups'
+partitions and the tail rather than the whole history.
+
+A replayed compaction is skipped when the manifest already covers its
+batch, so a version folder is never rewritten while it is read.  The job
+that owns the state keeps the latest manifest entry and the log schema in
+driver memory; after a restart they are read back once from storage.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from dataclasses import dataclass, field
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+MANIFEST_SCHEMA = "upto_batch bigint, base_path string, batch_id bigint"
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    try:
+        spark.read.parquet(path).limit(0).collect()
+        return True
+    except Exception:
+        return False
+
+
+@dataclass
+class KeyedState:
+    """The change log at ``log`` with compacted versions under ``base_root``."""
+
+    log: str
+    base_root: str
+    partition_cols: list[str]
+    current: Callable[[DataFrame], DataFrame]
+    compact_every: int = 20
+    _schema: dict = field(default_factory=dict, compare=False)
+    _latest: list = field(default_factory=list, compare=False)
+
+    @property
+    def manifest(self) -> str:
+        return f"{self.base_root}/_manifest"
+
+    def _log_df(self, spark: SparkSession) -> DataFrame | None:
+        if "log" not in self._schema:
+            if not _exists(spark, self.log):
+                return None
+            self._schema["log"] = spark.read.parquet(self.log).schema
+        return spark.read.schema(self._schema["log"]).parquet(self.log)
+
+    def _manifest_entry(self, spark: SparkSession) -> tuple[str | None, int]:
+        if not self._latest:
+            entry = (None, -1)
+            if _exists(spark, self.manifest):
+                row = spark.read.schema(MANIFEST_SCHEMA).parquet(self.manifest).agg(
+                    F.max_by("base_path", "upto_batch").alias("path"), F.max("upto_batch").alias("upto")).first()
+                if row.path is not None:
+                    entry = (row.path, int(row.upto))
+            self._latest.append(entry)
+        return self._latest[-1]
+
+    def snapshot(self, spark: SparkSession) -> tuple[DataFrame | None, int]:
+        """The latest compacted table (or None) and the last batch it covers (-1 when none)."""
+        path, upto = self._manifest_entry(spark)
+        if path is None:
+            return None, -1
+        return spark.read.schema(self._log_df(spark).schema).parquet(path), upto
+
+    def tail(self, spark: SparkSession, upto: int) -> DataFrame | None:
+        log = self._log_df(spark)
+        return None if log is None else log.where(F.col("batch_id") > upto)
+
+    def rows(self, spark: SparkSession) -> DataFrame | None:
+        """Every row that may be current: the compacted table and the log tail."""
+        base, upto = self.snapshot(spark)
+        tail = self.tail(spark, upto)
+        if base is None:
+            return tail
+        return base if tail is None else base.unionByName(tail)
+
+    def current_rows(self, spark: SparkSession) -> DataFrame:
+        return self.current(self.rows(spark))
+
+    def maybe_compact(self, spark: SparkSession, batch_id: int) -> bool:
+        """Fold the log through ``batch_id`` into a new compacted version every ``compact_every`` batches."""
+        if (batch_id + 1) % self.compact_every != 0:
+            return False
+        base, upto = self.snapshot(spark)
+        if upto >= batch_id:
+            return False
+        tail = self.tail(spark, upto).where(F.col("batch_id") <= batch_id)
+        rows = tail if base is None else base.unionByName(tail)
+        path = f"{self.base_root}/v={batch_id}"
+        (self.current(rows).repartition(*self.partition_cols).write.mode("overwrite")
+         .partitionBy(*self.partition_cols).parquet(path))
+        manifest = spark.createDataFrame([(batch_id, path, batch_id)], MANIFEST_SCHEMA)
+        (manifest.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("batch_id").parquet(self.manifest))
+        self._latest.append((path, batch_id))
+        return True
+
+    def touched_rows(self, spark: SparkSession, batch_rows: DataFrame, batch_id: int,
+                     group_cols: list[str]) -> tuple[list[tuple], DataFrame | None]:
+        """Groups touched by a batch and the current rows in them.
+
+        Touched groups are those of the batch's rows and of the rows they
+        replace.  A batch is bounded by the source's rate limit, so its keys
+        and groups are small literal sets.
+        """
+        mine = batch_rows.select("order_id", *group_cols).distinct().collect()
+        if not mine:
+            return [], None
+        ids = sorted({r[0] for r in mine})
+        base, upto = self.snapshot(spark)
+        tail = self.tail(spark, upto)
+        prior = tail.where(F.col("order_id").isin(ids) & (F.col("batch_id") < batch_id))
+        if base is not None:
+            prior = prior.unionByName(base.where(F.col("order_id").isin(ids)))
+        before = self.current(prior).select(*group_cols).collect()
+        groups = sorted({tuple(r[1:]) for r in mine} | {tuple(r) for r in before}, key=repr)
+        in_groups = one_of(group_cols, groups)
+        tail_in = tail.where(in_groups)
+        tail_ids = tail_in.select("order_id").distinct()
+        if base is None:
+            candidates = tail_ids
+            rows = tail.join(candidates, "order_id", "left_semi")
+        else:
+            base_in = base.where(in_groups)
+            # The tail holds at most compact_every batches, so its keys are a bounded broadcast side.
+            moved = base.join(F.broadcast(tail_ids), "order_id", "left_semi")
+            candidates = base_in.select("order_id").unionByName(tail_ids).distinct()
+            rows = (base_in.unionByName(moved)
+                    .unionByName(tail.join(candidates, "order_id", "left_semi")))
+        return groups, self.current(rows).where(in_groups)
+
+
+def one_of(cols: list[str], values: list[tuple]):
+    """``cols`` equal one of the literal value tuples (NULLs never match)."""
+    if len(cols) == 1:
+        return F.col(cols[0]).isin([v[0] for v in values])
+    return F.struct(*cols).isin([F.struct(*[F.lit(x) for x in v]) for v in values])
