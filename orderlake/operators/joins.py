@@ -29,7 +29,7 @@ def requested_keys(requests: DataFrame, kind: str) -> DataFrame:
             .select(F.col("key_value").alias(kind)).distinct())
 
 
-# Largest number of rows of a reference table (rules, panel specs) sent as a broadcast side.
+# Largest number of rows of a configuration table (rules, panel specs) sent as a broadcast side.
 BROADCAST_ROW_LIMIT = 100_000
 
 

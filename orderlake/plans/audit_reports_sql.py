@@ -52,7 +52,7 @@ HAVING count(*) > 1
 """
 
 RULE_SET_DIFFERENCES_SQL = CLEAN_ORDERS_CTE + """
-, judged AS (
+, checked AS (
     SELECT
         customer_age IS NULL OR customer_segment <> CASE
             WHEN customer_age < 25 THEN 'Gen Z' WHEN customer_age < 40 THEN 'Millennial'
@@ -62,9 +62,9 @@ RULE_SET_DIFFERENCES_SQL = CLEAN_ORDERS_CTE + """
     FROM clean
 )
 SELECT 'segment' AS rule, count(*) AS orders_compared, CAST(count_if(seg_diff) AS BIGINT) AS orders_differing
-FROM judged
-UNION ALL SELECT 'high_value', count(*), CAST(count_if(hv_diff) AS BIGINT) FROM judged
-UNION ALL SELECT 'order_day', count(*), CAST(count_if(day_diff) AS BIGINT) FROM judged
+FROM checked
+UNION ALL SELECT 'high_value', count(*), CAST(count_if(hv_diff) AS BIGINT) FROM checked
+UNION ALL SELECT 'order_day', count(*), CAST(count_if(day_diff) AS BIGINT) FROM checked
 """
 
 LATE_ARRIVAL_PROFILE_SQL = CLEAN_ORDERS_CTE + """

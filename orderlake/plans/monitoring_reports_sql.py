@@ -38,7 +38,7 @@ vals AS (
 back AS (
     SELECT rule_name, p, step, threshold, unnest(range(evaluation_periods)) AS b FROM grid
 ),
-judged AS (
+checked AS (
     SELECT k.rule_name, k.p, count(v.value) AS present, count_if(v.value > k.threshold) AS breaching
     FROM back k LEFT JOIN vals v ON v.rule_name = k.rule_name AND v.p = k.p - k.b * k.step
     GROUP BY k.rule_name, k.p
@@ -49,7 +49,7 @@ states AS (
                      THEN CASE WHEN j.breaching = g.evaluation_periods THEN 'ALARM' ELSE 'OK' END
                 WHEN j.present = 0 THEN 'INSUFFICIENT_DATA'
                 WHEN j.breaching = j.present THEN 'ALARM' ELSE 'OK' END AS state
-    FROM grid g JOIN judged j USING (rule_name, p) LEFT JOIN vals v USING (rule_name, p)
+    FROM grid g JOIN checked j USING (rule_name, p) LEFT JOIN vals v USING (rule_name, p)
 )
 """
 
