@@ -74,6 +74,10 @@ def customer_profiles_from_orders(spark: SparkSession, root: str,
     return keyed.profiles_from_orders(landed_orders(spark, root), run_ts)
 
 
-def order_publish(spark: SparkSession, root: str) -> DataFrame:
-    """Stream records for every line-zone order that has a customer id."""
-    return keyed.encode_orders(landed_orders(spark, root))
+# Shards the published records are routed to.
+PUBLISH_SHARDS = 4
+
+
+def order_publish(spark: SparkSession, root: str, shards: int = PUBLISH_SHARDS) -> DataFrame:
+    """Stream records for every line-zone order with a customer id, routed so one customer shares a shard."""
+    return keyed.route_to_shards(keyed.encode_orders(landed_orders(spark, root)), shards)
