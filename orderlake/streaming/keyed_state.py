@@ -8,6 +8,10 @@ to it.  The current state is then the compacted table plus the short tail of
 log batches written since, so a refresh of a few groups reads those groups'
 partitions and the tail rather than the whole history.
 
+The log is written in epoch folders of ``compact_every`` batches
+(``epoch=<batch // compact_every>/batch_id=<batch>``), so a refresh lists
+only the epochs after the last compaction, however long the stream runs.
+
 A replayed compaction is skipped when the manifest already covers its
 batch, so a version folder is never rewritten while it is read.  The job
 that owns the state keeps the latest manifest entry and the log schema in
@@ -49,12 +53,39 @@ class KeyedState:
     def manifest(self) -> str:
         return f"{self.base_root}/_manifest"
 
-    def _log_df(self, spark: SparkSession) -> DataFrame | None:
+    def epoch_of(self, batch_id: int) -> int:
+        return batch_id // self.compact_every
+
+    def log_path(self, batch_id: int) -> str:
+        """Where batch ``batch_id`` writes its changes (partitioned by ``batch_id`` inside)."""
+        return f"{self.log}/epoch={self.epoch_of(batch_id)}"
+
+    def _reader(self, spark: SparkSession):
+        return spark.read.option("basePath", self.log)
+
+    def _log_df(self, spark: SparkSession, through_batch: int | None = None,
+                after_batch: int = -1) -> DataFrame | None:
+        """Log rows of batches in (after_batch, through_batch]; only those epochs are listed when bounded."""
         if "log" not in self._schema:
             if not _exists(spark, self.log):
                 return None
-            self._schema["log"] = spark.read.parquet(self.log).schema
-        return spark.read.schema(self._schema["log"]).parquet(self.log)
+            self._schema["log"] = self._reader(spark).parquet(self.log).schema
+        schema = self._schema["log"]
+        if through_batch is None:
+            frames = [self._reader(spark).schema(schema).parquet(self.log)]
+        else:
+            frames = []
+            for epoch in range(self.epoch_of(after_batch + 1), self.epoch_of(through_batch) + 1):
+                try:
+                    frames.append(self._reader(spark).schema(schema).parquet(f"{self.log}/epoch={epoch}"))
+                except Exception:
+                    continue
+        if not frames:
+            return None
+        out = frames[0]
+        for frame in frames[1:]:
+            out = out.unionByName(frame)
+        return out.where(F.col("batch_id") > after_batch)
 
     def _manifest_entry(self, spark: SparkSession) -> tuple[str | None, int]:
         if not self._latest:
@@ -74,9 +105,9 @@ class KeyedState:
             return None, -1
         return spark.read.schema(self._log_df(spark).schema).parquet(path), upto
 
-    def tail(self, spark: SparkSession, upto: int) -> DataFrame | None:
-        log = self._log_df(spark)
-        return None if log is None else log.where(F.col("batch_id") > upto)
+    def tail(self, spark: SparkSession, upto: int, through_batch: int | None = None) -> DataFrame | None:
+        """Log rows written after the compacted version covering ``upto``."""
+        return self._log_df(spark, through_batch, upto)
 
     def rows(self, spark: SparkSession) -> DataFrame | None:
         """Every row that may be current: the compacted table and the log tail."""
@@ -96,7 +127,7 @@ class KeyedState:
         base, upto = self.snapshot(spark)
         if upto >= batch_id:
             return False
-        tail = self.tail(spark, upto).where(F.col("batch_id") <= batch_id)
+        tail = self.tail(spark, upto, batch_id).where(F.col("batch_id") <= batch_id)
         rows = tail if base is None else base.unionByName(tail)
         path = f"{self.base_root}/v={batch_id}"
         (self.current(rows).repartition(*self.partition_cols).write.mode("overwrite")
@@ -120,7 +151,7 @@ class KeyedState:
             return [], None
         ids = sorted({r[0] for r in mine})
         base, upto = self.snapshot(spark)
-        tail = self.tail(spark, upto)
+        tail = self.tail(spark, upto, batch_id)
         prior = tail.where(F.col("order_id").isin(ids) & (F.col("batch_id") < batch_id))
         if base is not None:
             prior = prior.unionByName(base.where(F.col("order_id").isin(ids)))
