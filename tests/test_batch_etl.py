@@ -101,3 +101,16 @@ def test_empty_input_writes_nothing(spark, scratch_dir):
     result = batch_etl.run_batch(spark, spark.createDataFrame([], LINES_SCHEMA), out)
     assert not result.wrote
     assert not os.path.exists(result.fact_path) and not os.path.exists(result.quarantine_path)
+
+
+def test_batch_job_over_odd_rows_reconciles(spark, odd, scratch_dir):
+    lines = spark.read.parquet(f"{odd}/raw_order_lines.parquet")
+    result = batch_etl.run_batch(spark, lines, f"{scratch_dir}/odd-lake", table="facts_odd")
+    counts = batch_etl.order_quality_counts(spark, odd).first()
+    facts = spark.read.parquet(result.fact_path)
+    assert facts.count() == counts.processed_records
+    assert facts.select("order_id").distinct().count() == counts.processed_records
+    metrics = spark.read.json(result.metrics_path).first()
+    assert metrics.processed_records == counts.processed_records and metrics.raw_records == counts.raw_records
+    daily = spark.read.parquet(result.summary_paths["daily_summary"])
+    assert abs(daily.agg(F.sum("total_revenue")).first()[0] - metrics.total_revenue) < 0.005
