@@ -62,10 +62,21 @@ def table_overview(spark: SparkSession, root: str) -> DataFrame:
     return keyed.table_overview(landed_orders(spark, root), read_table(spark, root, PROFILE_WRITES))
 
 
-def customer_profile_upsert(spark: SparkSession, root: str) -> DataFrame:
-    """The keyed customer table after applying the whole change log."""
+KEYED_CUSTOMERS_TABLE = "keyed_customers"
+
+
+def customer_profile_upsert(spark: SparkSession, root: str, table: str = KEYED_CUSTOMERS_TABLE) -> DataFrame:
+    """Apply the whole profile change log and write the keyed customer table; read it through the catalog.
+
+    The table is written to a new location and the catalog table is then
+    switched to it, so readers never see a partial table.
+    """
     use_utc(spark)
-    return keyed.latest_profiles(read_table(spark, root, PROFILE_WRITES))
+    path = fresh_folder(spark, "keyed-customers")
+    (keyed.latest_profiles(read_table(spark, root, PROFILE_WRITES)).repartitionByRange("customer_id")
+     .write.mode("overwrite").parquet(path))
+    lake_writes.switch_table(spark, table, path)
+    return spark.table(table)
 
 
 def customer_profiles_from_orders(spark: SparkSession, root: str,
