@@ -75,7 +75,7 @@ class WordTable(dict):
     """
 
     def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]],
-                 limit: int = 900_000, keep: int = 400_000):
+                 limit: int = 800_000, keep: int = 500_000):
         super().__init__()
         self.encode, self.limit, self.keep = encode, limit, keep
         self.new: list[str] = []

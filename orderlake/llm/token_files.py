@@ -28,7 +28,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.llm.ragged import HEAD, WordTable, as_list_array, split_words, text_chunks
+from orderlake.llm.ragged import HEAD, WordTable, as_list_array, split_words, starts_of, take_rows, text_chunks
 
 END_ID = 1
 #: Bytes of a row group, rows of a page: a reader of one document decodes about one page.
@@ -40,26 +40,55 @@ PIECE_SCHEMA = pa.schema([("doc_id", pa.int64()), ("part", pa.int32()), ("start_
 _TABLES: dict[str, WordTable] = {}
 
 
-def word_encoder(tokenizer_file: str):
-    """A function from new words to their ids, all encoded by the tokenizers library in one call."""
+def word_table(tokenizer_file: str) -> WordTable:
+    """A table of words whose ids come from the tokenizers library, one call for all new words.
+
+    Many new words are a known one with a comma or full stop, or, where the
+    tokenizer ignores case, with a capital.  Both tokens and case changes end at such
+    ASCII letters, so their ids follow from those of the known word.
+    """
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(tokenizer_file)
+    ids = lambda text: tokenizer.encode(text, add_special_tokens=False).ids
+    marks = np.array(ids(",") + ids("."), np.int32)
+    ignores_case = ids("A") == ids("a")
 
     def encode(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        spaced = [w[1:] if w[:1] == HEAD else " " + w for w in words]
-        coded = tokenizer.encode(spaced, is_pretokenized=True, add_special_tokens=False)
-        owner = np.array(coded.word_ids, dtype=np.int64)
-        return np.array(coded.ids, np.int32), np.bincount(owner, minlength=len(words))
-
-    return encode
+        known, find = len(table.lengths), table.get
+        base, mark, spaced = np.full(len(words), -1), np.zeros(len(words), np.int64), []
+        for i, word in enumerate(words):
+            end = word[-1:]
+            if (end == "," or end == ".") and word[-2:-1].isalpha() and word[-2:-1].isascii() and len(marks) == 2:
+                row = find(word[:-1], known)
+                mark[i] = 1 + (end == ".")
+            else:
+                row = find(word.lower(), known) if ignores_case and word.isascii() and "<" not in word else known
+            if row < known:
+                base[i] = row
+            else:
+                mark[i] = 0
+                spaced.append(word[1:] if word[:1] == HEAD else " " + word)
+        coded = tokenizer.encode(spaced, is_pretokenized=True, add_special_tokens=False) if spaced else None
+        own = np.array(coded.ids if coded else [], np.int32)
+        count = np.bincount(np.array(coded.word_ids if coded else [], np.int64), minlength=len(spaced))
+        flat = np.concatenate([marks, own] if table.flat is None else [marks, own, table.flat])
+        starts, lengths = np.zeros((len(words), 2), np.int64), np.zeros((len(words), 2), np.int64)
+        new, old = base < 0, base >= 0
+        starts[new, 0], lengths[new, 0] = starts_of(count) + len(marks), count
+        starts[old, 0], lengths[old, 0] = table.starts[base[old]] + len(marks) + len(own), table.lengths[base[old]]
+        starts[:, 1], lengths[:, 1] = np.maximum(mark - 1, 0), mark > 0
+        return take_rows(flat, starts.ravel(), lengths.ravel()), lengths.sum(1)
+
+    table = WordTable(encode)
+    return table
 
 
 def encode_texts(texts: list[str], tokenizer_file: str, end_id: int = END_ID) -> tuple[np.ndarray, np.ndarray]:
     """The ids of all texts, each followed by the end id, in one flat array, and their number per text."""
     table = _TABLES.get(tokenizer_file)
     if table is None:
-        table = _TABLES[tokenizer_file] = WordTable(word_encoder(tokenizer_file))
+        table = _TABLES[tokenizer_file] = word_table(tokenizer_file)
     flat, lengths = table.encode_texts([split_words(HEAD + text) for text in texts])
     return np.insert(flat.astype(np.int32), np.cumsum(lengths), end_id), lengths + 1
 
