@@ -38,6 +38,8 @@ EPOCHS, BATCH, RATE = 5, 128, 0.01
 THRESHOLD = 0.5
 #: Windows that the network scores at once.
 BLOCK = 1024
+#: Words whose n-gram embeddings are held at once.
+SLICE = 20_000
 STRIP = ".,;:!?\"'()[]{}«»„“”…-–"
 
 
@@ -88,9 +90,17 @@ class GatedNetwork:
 
     def embed(self, words: list[str]) -> np.ndarray:
         """The input vector of each word."""
-        whole, grams, count = word_grams(words)
-        total = np.add.reduceat(self.p["gram"][grams], starts_of(count))
-        return self.p["word"][whole] + total / count[:, None].astype(np.float32)
+        return self.combine(*word_grams(words))
+
+    def combine(self, whole: np.ndarray, grams: np.ndarray, count: np.ndarray) -> np.ndarray:
+        """The input vectors of words given by their hash buckets; a slice of words at a time bounds the memory."""
+        vectors, starts = self.p["word"][whole], starts_of(count)
+        for a in range(0, len(whole), SLICE):
+            own = slice(a, a + SLICE)
+            begins, counts = starts[own], count[own]
+            total = np.add.reduceat(self.p["gram"][grams[begins[0]: begins[-1] + counts[-1]]], begins - begins[0])
+            vectors[own] += total / counts[:, None].astype(np.float32)
+        return vectors
 
     def _states(self, inputs: list[np.ndarray], present: list[np.ndarray], side: str, keep: list | None = None) -> np.ndarray:
         """Hidden states [step, HIDDEN, window] in reading order.
@@ -208,9 +218,9 @@ def train_network(texts: list[str], labels: np.ndarray, seed: int = 7) -> GatedN
     if len(set(labels.tolist())) < 2:
         raise ValueError("training needs labelled texts of both kinds")
     draw, net = np.random.default_rng(seed), GatedNetwork(seed)
-    words = [text.split() for text in texts]
     index: dict[str, int] = {}
-    rows = np.array([index.setdefault(w, len(index)) for text in words for w in text], np.int64)
+    words = [np.array([index.setdefault(w, len(index)) for w in text.split()], np.int64) for text in texts]
+    rows = np.concatenate(words)
     vocabulary = list(index) or [""]
     whole, grams, gram_count = word_grams(vocabulary)
     gram_start = starts_of(gram_count)
@@ -220,8 +230,7 @@ def train_network(texts: list[str], labels: np.ndarray, seed: int = 7) -> GatedN
     blocks = np.where(blocks >= 0, np.append(rows, 0)[blocks], -1)
 
     def window_scores() -> np.ndarray:
-        vectors = net.p["word"][whole] + np.add.reduceat(net.p["gram"][grams], gram_start) * share
-        return net.score(vectors, blocks, windows)
+        return net.score(net.combine(whole, grams, gram_count), blocks, windows)
 
     moments = {k: (np.zeros_like(v), np.zeros_like(v)) for k, v in net.p.items()}
     step = 0
