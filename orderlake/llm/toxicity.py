@@ -31,7 +31,8 @@ from orderlake.llm.ragged import WordTable, starts_of, take_rows
 WINDOW, STRIDE = 32, 16
 WIDTH, HIDDEN = 16, 8
 BUCKETS = 1 << 15
-GRAMS = (3, 4)
+#: Lengths of character n-grams, and of beginnings of words, which tell stems apart.
+GRAMS, BEGINNINGS = (3, 4), (5, 6, 7, 8, 9)
 #: Documents per label that training may use.
 SAMPLE_PER_CLASS = 1500
 EPOCHS, BATCH, RATE = 5, 128, 0.01
@@ -40,6 +41,8 @@ THRESHOLD = 0.5
 BLOCK = 1024
 #: Words whose n-gram embeddings are held at once.
 SLICE = 20_000
+#: Occurrences that a word or n-gram needs before it tells much.
+DAMPING = 5.0
 STRIP = ".,;:!?\"'()[]{}«»„“”…-–"
 
 
@@ -57,13 +60,17 @@ def word_grams(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     mix = lambda h: ((h ^ (h >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)) >> np.uint64(40)
     step, value = np.uint64(0x100000001B3), np.zeros(len(codes), np.uint64)
     grams, owners = [], []
-    for n in range(1, max(GRAMS) + 1):
+    for n in range(1, max(BEGINNINGS) + 1):
         ahead = codes[n - 1:]
         value[: len(ahead)] = value[: len(ahead)] * step + ahead
         if n in GRAMS:
             fits = left >= n
             grams.append((mix(value[fits] + np.uint64(n)) % np.uint64(BUCKETS)).astype(np.int32))
             owners.append(owner[fits])
+        elif n in BEGINNINGS:
+            fits = np.flatnonzero(length >= n)
+            grams.append((mix(value[starts_of(length)[fits]] + np.uint64(n)) % np.uint64(BUCKETS)).astype(np.int32))
+            owners.append(fits)
     order = np.argsort(np.concatenate(owners), kind="stable")
     place = (np.arange(len(codes)) - np.repeat(starts_of(length), length)).astype(np.uint64)
     whole = np.add.reduceat((codes + np.uint64(31)) * (np.uint64(2) * place + np.uint64(1)) * (codes + place + step), starts_of(length))
@@ -213,6 +220,13 @@ def text_blocks(words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return blocks, np.flatnonzero(number < count[text]), count
 
 
+def log_odds(buckets: np.ndarray, toxic: np.ndarray, clean: np.ndarray) -> np.ndarray:
+    """How much more often each bucket occurs in toxic texts than in others, as damped log-odds."""
+    a, b = (np.bincount(buckets, weights=x, minlength=BUCKETS) for x in (toxic, clean))
+    share = a.sum() / max(a.sum() + b.sum(), 1.0)
+    return np.log((a + DAMPING * share) / (share * (a + b + DAMPING))) - np.log((b + DAMPING * (1 - share)) / ((1 - share) * (a + b + DAMPING)))
+
+
 def train_network(texts: list[str], labels: np.ndarray, seed: int = 7) -> GatedNetwork:
     """Fit the network and its calibration to labelled texts."""
     if len(set(labels.tolist())) < 2:
@@ -232,6 +246,14 @@ def train_network(texts: list[str], labels: np.ndarray, seed: int = 7) -> GatedN
     def window_scores() -> np.ndarray:
         return net.score(net.combine(whole, grams, gram_count), blocks, windows)
 
+    # The first pass sees the windows that hold the words whose parts are most telling of toxic texts.
+    number = np.unique(np.repeat(np.arange(len(words)), [len(w) for w in words]) * len(vocabulary) + rows)
+    toxic = np.bincount(number % len(vocabulary), weights=labels[number // len(vocabulary)], minlength=len(vocabulary))
+    clean = np.bincount(number % len(vocabulary), minlength=len(vocabulary)) - toxic
+    odds = log_odds(grams, np.repeat(toxic, gram_count), np.repeat(clean, gram_count))
+    telling = np.append(np.add.reduceat(odds[grams], gram_start) / gram_count, -np.inf)[blocks].max(1)
+    scores = np.maximum(telling[windows], telling[windows + 1])
+
     moments = {k: (np.zeros_like(v), np.zeros_like(v)) for k, v in net.p.items()}
     step = 0
     # Both kinds weigh alike: the rarer kind is repeated.
@@ -240,9 +262,7 @@ def train_network(texts: list[str], labels: np.ndarray, seed: int = 7) -> GatedN
     for epoch in range(EPOCHS):
         if epoch:
             scores = window_scores()
-            chosen = np.array([a + int(np.argmax(scores[a:a + n])) for a, n in zip(first, count)])
-        else:
-            chosen = first + draw.integers(0, count)
+        chosen = np.array([a + int(np.argmax(scores[a:a + n])) for a, n in zip(first, count)])
         other = first + draw.integers(0, count)
         picks = [(chosen[np.resize(draw.permutation(k), most)], np.full(most, float(kind), np.float32)) for kind, k in enumerate(kinds)]
         picks.append((other[kinds[0]], np.zeros(len(kinds[0]), np.float32)))
