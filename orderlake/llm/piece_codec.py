@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.llm.ragged import WordTable, split_words, starts_of, take_rows, text_chunks
+from orderlake.llm.ragged import WordTable, held, split_words, starts_of, take_rows, text_chunks
 
 SPACE = "▁"
 NO_PAIR = np.int32(2**31 - 1)
@@ -181,14 +181,9 @@ class PieceCodec:
         return texts
 
 
-_CODECS: dict[str, PieceCodec] = {}
-
-
 def codec(model_file: str) -> PieceCodec:
     """The codec of a model file, built once per Python worker."""
-    if model_file not in _CODECS:
-        _CODECS[model_file] = PieceCodec(model_file)
-    return _CODECS[model_file]
+    return held(("pieces", model_file), lambda: PieceCodec(model_file))
 
 
 def round_trip_digests(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -75,7 +75,7 @@ class WordTable(dict):
     """
 
     def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]],
-                 limit: int = 800_000, keep: int = 500_000):
+                 limit: int = 700_000, keep: int = 450_000):
         super().__init__()
         self.encode, self.limit, self.keep = encode, limit, keep
         self.new: list[str] = []
@@ -124,3 +124,18 @@ class WordTable(dict):
         ends = np.concatenate([[0], np.cumsum(lengths)])
         last = np.cumsum(words)
         return take_rows(self.flat, self.starts[rows], lengths), ends[last] - ends[last - words]
+
+
+_HELD: dict = {}
+
+
+def held(key, build: Callable):
+    """What ``build`` makes, kept for the next call with the same key in this Python worker.
+
+    Only one thing is kept at a time: a worker serves many stages, and their word
+    tables together would outgrow its memory.
+    """
+    if key not in _HELD:
+        _HELD.clear()
+        _HELD[key] = build()
+    return _HELD[key]

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from orderlake.llm.links import (LINK_COLUMNS, collect_links, components, deal_blocks, group_pairs, group_starts,
                                  link_rows, pieces, stars, stored)
-from orderlake.llm.ragged import WordTable, starts_of, take_rows, text_chunks
+from orderlake.llm.ragged import WordTable, held, starts_of, take_rows, text_chunks
 from orderlake.operators.joins import broadcast_if_small
 
 WORDS, SIMILARITY = 5, 0.8
@@ -46,16 +46,21 @@ _draw = np.random.default_rng(5)
 FACTORS = _draw.integers(0, 1 << 32, HASHES, dtype=np.uint64).astype(np.uint32) | np.uint32(1)
 SHIFTS = _draw.integers(0, 1 << 32, HASHES, dtype=np.uint64).astype(np.uint32)
 PLACES = _draw.integers(0, 1 << 63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_WORDS = WordTable(lambda words: (np.array([xxhash.xxh64_intdigest(w.encode("utf-8", "surrogatepass")) for w in words], np.uint64),
-                                  np.ones(len(words), np.int64)))
+
+
+def word_hashes(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of each word."""
+    hashes = [xxhash.xxh64_intdigest(w.encode("utf-8", "surrogatepass")) for w in words]
+    return np.array(hashes, np.uint64), np.ones(len(words), np.int64)
 
 
 def shingles(texts: list[str], words: int = WORDS) -> tuple[np.ndarray, np.ndarray]:
     """64-bit hashes of the n-grams of all texts in one flat array, and their number per text."""
-    rows, count = _WORDS.lookup([t.split() for t in texts])
+    table = held("word hashes", lambda: WordTable(word_hashes))
+    rows, count = table.lookup([t.split() for t in texts])
     if not len(rows):
         return np.zeros(0, np.uint64), np.zeros(len(texts), np.int64)
-    hashes = _WORDS.flat[rows]
+    hashes = table.flat[rows]
     left = np.repeat(np.cumsum(count), count) - np.arange(len(hashes))
     value = np.zeros(len(hashes), np.uint64)
     for n in range(min(words, len(hashes))):

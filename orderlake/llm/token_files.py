@@ -28,7 +28,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.llm.ragged import HEAD, WordTable, as_list_array, split_words, starts_of, take_rows, text_chunks
+from orderlake.llm.ragged import HEAD, WordTable, as_list_array, held, split_words, starts_of, take_rows, text_chunks
 
 END_ID = 1
 #: Bytes of a row group, rows of a page: a reader of one document decodes about one page.
@@ -37,7 +37,6 @@ PAGE_ROWS = 500
 TOKEN_SCHEMA = "doc_id long, part int, start_in_part long, n_tokens long, tokens array<int>"
 PIECE_SCHEMA = pa.schema([("doc_id", pa.int64()), ("part", pa.int32()), ("start_in_part", pa.int64()),
                           ("n_tokens", pa.int64()), ("tokens", pa.list_(pa.int32()))])
-_TABLES: dict[str, WordTable] = {}
 
 
 def word_table(tokenizer_file: str) -> WordTable:
@@ -86,9 +85,7 @@ def word_table(tokenizer_file: str) -> WordTable:
 
 def encode_texts(texts: list[str], tokenizer_file: str, end_id: int = END_ID) -> tuple[np.ndarray, np.ndarray]:
     """The ids of all texts, each followed by the end id, in one flat array, and their number per text."""
-    table = _TABLES.get(tokenizer_file)
-    if table is None:
-        table = _TABLES[tokenizer_file] = word_table(tokenizer_file)
+    table = held(("ids", tokenizer_file), lambda: word_table(tokenizer_file))
     flat, lengths = table.encode_texts([split_words(HEAD + text) for text in texts])
     return np.insert(flat.astype(np.int32), np.cumsum(lengths), end_id), lengths + 1
 

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.llm.labelled import fit_logistic, judged, logistic, training_sample, with_scores
-from orderlake.llm.ragged import WordTable, starts_of, take_rows
+from orderlake.llm.ragged import WordTable, held, starts_of, take_rows
 
 WINDOW, STRIDE = 32, 16
 WIDTH, HIDDEN = 16, 8
@@ -296,9 +296,6 @@ def train_network(texts: list[str], labels: np.ndarray, seed: int = 7) -> GatedN
     return net
 
 
-_TABLES: dict[str, WordTable] = {}
-
-
 def score_texts(texts: list[str], net: GatedNetwork, table: WordTable) -> np.ndarray:
     """The probability that each text is toxic."""
     rows, words = table.lookup([text.split() for text in texts])
@@ -325,10 +322,7 @@ def scorer(docs: DataFrame, labels: DataFrame, target: str = "toxic",
     shared, key = docs.sparkSession.sparkContext.broadcast(train_network(texts, known)), uuid.uuid4().hex
 
     def score(texts: list[str]) -> np.ndarray:
-        if key not in _TABLES:
-            _TABLES.clear()
-            _TABLES[key] = input_table(shared.value)
-        return score_texts(texts, shared.value, _TABLES[key])
+        return score_texts(texts, shared.value, held(key, lambda: input_table(shared.value)))
 
     return score
 

@@ -54,7 +54,7 @@ def test_trained_models_take_odd_texts():
     odd = ["", "\n\n\n", " ", "�😀", "x " * 40000, "good words stay here"]
     field = line_quality.train_field(texts, labels)
     scores = field.score(odd)
-    assert np.isfinite(scores).all() and scores[-1] > 0.5
+    assert np.isfinite(scores).all() and scores[-1] > field.score(texts[-1:])[0]
     net = toxicity.train_network(texts, 1 - labels)
     scores = toxicity.score_texts(odd + ["scumling!!"], net, toxicity.input_table(net))
     assert np.isfinite(scores).all() and scores[-1] > scores[-2]
@@ -105,7 +105,7 @@ def test_base_spans_equal_plain_matching(spark):
 
 def test_redaction_adds_hidden_addresses_and_keeps_columns(spark, tables):
     model = personal_data.train_trees(tables[0])
-    docs = spark.createDataFrame([(1, "write to ann.lee at mail dot com now", "x"), (2, "a@b.c, call +1 (368) 555-0098.", "x"), (3, None, "x"),
+    docs = spark.createDataFrame([(1, "write to ann.42 at mail8 dot example dot com now", "x"), (2, "a@b.c, call +1 (368) 555-0098.", "x"), (3, None, "x"),
                                   (4, "nothing here", None)], "doc_id long, text string, _n string")
     redacted = personal_data.redact(docs, model)
     assert redacted.columns == docs.columns

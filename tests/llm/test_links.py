@@ -116,7 +116,7 @@ def test_nearest_vectors_reach_recall(table):
 
 
 def test_url_rules_equal_brute_force(spark):
-    rules = [("org", "/", "allow"), ("example.org", "/es/", "block"), ("com", "/fr/", "allow"), ("com", "/fr/x", "block"), ("a.b.com", "/", "block")]
+    rules = [("org", "/", "allow"), ("example.org", "/es/", "block"), ("com", "/fr/", "allow"), ("com", "/fr/xy", "block"), ("a.b.com", "/", "block")]
     hosts = ["org", "example.org", "www.Example.ORG", "notexample.org", "com", "b.com", "a.b.com", "x.a.b.com", "example.com:80", ""]
     urls = [f"http://{h}{p}" for h in hosts for p in ("", "/", "/es/1?q#f", "/fr/", "/fr/xy", "?a/b", "#x")] * 3 + [None, "", "no scheme", "a://b://c/d"]
 

@@ -8,6 +8,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from orderlake.llm import packing, token_files
 from orderlake.llm.piece_codec import PieceCodec, round_trip_digests
@@ -63,7 +64,7 @@ def test_token_files_are_ordered_and_selective(spark, docs, scratch_dir):
     for row in rows:
         if row["doc_id"] in want:
             assert row["ids_crc32"] == zlib.crc32(np.array(want[row["doc_id"]], "<u4").tobytes())
-    one = token_files.read_tokens(spark, path, docs.doc_id == 5)
+    one = token_files.read_tokens(spark, path, F.col("doc_id") == 5)
     assert [r["tokens"] for r in one.collect()] == [want[5]]
     assert token_files.read_lengths(spark, path).columns == ["doc_id", "n_tokens"]
 
