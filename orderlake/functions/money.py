@@ -15,8 +15,8 @@ MONEY = "decimal(18,2)"
 
 
 def cents(value: Column) -> Column:
-    """A money double as an exact decimal with two places."""
-    return value.cast(MONEY)
+    """A money double as an exact decimal with two places; NULL when it is too large for one."""
+    return value.try_cast(MONEY)
 
 
 def money_sum(value: Column) -> Column:

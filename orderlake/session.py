@@ -9,7 +9,6 @@ setting gets a private scratch folder.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -19,18 +18,16 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def build_session(master: str = "local[*]", app: str = "orderlake",
-                  shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
-    """A session configured for these jobs: UTC, adaptive execution, no UI."""
+                  shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
+    """A session configured for these jobs: UTC, no UI, and Spark's own number of shuffle partitions unless given."""
     builder = (
         SparkSession.builder.master(master).appName(app)
         .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
-        .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
-        .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
     )
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
@@ -56,7 +53,9 @@ def shared_root(spark: SparkSession) -> str:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError(f"{CHECKPOINT_CONF} must name a shared folder on a cluster")
         app = spark.sparkContext.applicationId
-        root = _LOCAL_ROOTS.setdefault(app, tempfile.mkdtemp(prefix="orderlake-"))
+        if app not in _LOCAL_ROOTS:
+            _LOCAL_ROOTS[app] = tempfile.mkdtemp(prefix="orderlake-")
+        root = _LOCAL_ROOTS[app]
     return root.rstrip("/")
 
 
@@ -65,7 +64,4 @@ _LOCAL_ROOTS: dict[str, str] = {}
 
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder path under the shared root for one run of a job."""
-    path = f"{shared_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", ""), exist_ok=True)
-    return path
+    return f"{shared_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"

@@ -55,13 +55,29 @@ def append_run_metrics(row: DataFrame, path: str) -> None:
 
 def register_table(spark: SparkSession, name: str, path: str, fmt: str = "parquet",
                    schema=None) -> None:
-    """Expose ``path`` as catalog table ``name`` (created once), then pick up new partitions."""
+    """Expose ``path`` as catalog table ``name``, then pick up new partitions.
+
+    A table that points elsewhere is defined anew, because its known partitions
+    keep the old location; dropping an external table leaves its files.
+    """
+    if spark.catalog.tableExists(name) and table_location(spark, name) != location_of(path):
+        spark.sql(f"DROP TABLE {name}")
     if not spark.catalog.tableExists(name):
         kwargs = {"schema": schema} if schema is not None else {}
         spark.catalog.createTable(name, path=path, source=fmt, **kwargs)
     spark.catalog.recoverPartitions(name)
 
 
+def location_of(path: str) -> str:
+    """A path as the catalog names it, without the scheme of local files."""
+    return "/" + path.removeprefix("file:").strip("/") if path.startswith(("/", "file:")) else path.rstrip("/")
+
+
+def table_location(spark: SparkSession, name: str) -> str:
+    row = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").first()
+    return location_of(row["data_type"]) if row else ""
+
+
 def add_missing_columns(spark: SparkSession, name: str, df: DataFrame) -> list[str]:
     """Add to table ``name`` the columns of ``df`` that it lacks; returns the added names."""
     have = {f.name for f in spark.table(name).schema.fields}

@@ -23,18 +23,22 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 MANIFEST_SCHEMA = "upto_batch bigint, base_path string, batch_id bigint"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def read_if_there(spark: SparkSession, path: str, schema=None, base: str | None = None) -> DataFrame | None:
+    """The Parquet rows under ``path``, or None where nothing was written yet; any other error is raised."""
+    reader = spark.read if schema is None else spark.read.schema(schema)
     try:
-        spark.read.parquet(path).limit(0).collect()
-        return True
-    except Exception:
-        return False
+        return (reader.option("basePath", base) if base else reader).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
 
 
 @dataclass
@@ -67,21 +71,20 @@ class KeyedState:
                 after_batch: int = -1) -> DataFrame | None:
         """Log rows of batches in (after_batch, through_batch]; only those epochs are listed when bounded."""
         if "log" not in self._schema:
-            if not _exists(spark, self.log):
+            log = read_if_there(spark, self.log)
+            if log is None:
                 return None
-            self._schema["log"] = self._reader(spark).parquet(self.log).schema
+            self._schema["log"] = log.schema
         schema = self._schema["log"]
         if through_batch is None:
             frames = [self._reader(spark).schema(schema).parquet(self.log)]
         else:
             frames = []
             for epoch in range(self.epoch_of(after_batch + 1), self.epoch_of(through_batch) + 1):
-                try:
-                    frames.append(self._reader(spark).schema(schema).parquet(f"{self.log}/epoch={epoch}"))
-                except Exception:
-                    continue
-        if not frames:
-            return None
+                part = read_if_there(spark, f"{self.log}/epoch={epoch}", schema, self.log)
+                frames += [] if part is None else [part]
+        if not frames:  # a replayed batch may follow the compaction that covers it
+            return spark.createDataFrame([], schema)
         out = frames[0]
         for frame in frames[1:]:
             out = out.unionByName(frame)
@@ -90,8 +93,9 @@ class KeyedState:
     def _manifest_entry(self, spark: SparkSession) -> tuple[str | None, int]:
         if not self._latest:
             entry = (None, -1)
-            if _exists(spark, self.manifest):
-                row = spark.read.schema(MANIFEST_SCHEMA).parquet(self.manifest).agg(
+            manifest = read_if_there(spark, self.manifest, MANIFEST_SCHEMA)
+            if manifest is not None:
+                row = manifest.agg(
                     F.max_by("base_path", "upto_batch").alias("path"), F.max("upto_batch").alias("upto")).first()
                 if row.path is not None:
                     entry = (row.path, int(row.upto))

@@ -4,8 +4,8 @@ Each micro-batch is reduced to per-rule, per-period parts (sum, count,
 maximum), which merge exactly with the parts of earlier batches.  The event
 time watermark is the latest point seen minus the allowed lateness; a
 period's state is emitted once, in the first batch whose watermark passes the
-period's end, because no later point can change it.  Points older than the
-watermark are set aside as late.  When a bounded source is exhausted,
+period's end.  Points of a period that is still open always count, in whatever
+order they arrive; those of emitted periods are set aside as late.  When a bounded source is exhausted,
 ``finish`` emits the remaining periods up to the one holding the latest point,
 so the emitted states then equal the batch evaluation over the whole table.
 
@@ -22,7 +22,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.operators import monitoring
+from orderlake.operators.joins import broadcast_if_small
 from orderlake.streaming.ingest import TRIGGER_INTERVAL, write_batch
+from orderlake.streaming.keyed_state import read_if_there
 
 PROGRESS_SCHEMA = "batch_id bigint, min_ts timestamp, max_ts timestamp"
 STATE_COLUMNS = ["rule_name", "period_start", "value", "state"]
@@ -48,7 +50,7 @@ class AlarmPaths:
 
     @property
     def late(self) -> str:
-        return f"{self.root}/late-points"
+        return f"{self.root}/late-parts"
 
     @property
     def checkpoint(self) -> str:
@@ -57,9 +59,8 @@ class AlarmPaths:
 
 def _progress(spark: SparkSession, paths: AlarmPaths, before_batch: int | None = None):
     """(earliest point, latest point) over the batches before ``before_batch`` (all when None)."""
-    try:
-        table = spark.read.schema(PROGRESS_SCHEMA).parquet(paths.progress)
-    except Exception:
+    table = read_if_there(spark, paths.progress, PROGRESS_SCHEMA)
+    if table is None:
         return None, None
     if before_batch is not None:
         table = table.where(F.col("batch_id") < before_batch)
@@ -96,13 +97,15 @@ def process_batch(batch: DataFrame, batch_id: int, paths: AlarmPaths, rules: Dat
     try:
         lo, hi = _progress(spark, paths, before_batch=batch_id)
         watermark = None if hi is None else hi - lateness
-        late = F.lit(False) if watermark is None else (F.col("ts") < F.lit(watermark).cast("timestamp"))
         tag = F.lit(batch_id).cast("bigint").alias("batch_id")
-        write_batch(batch.where(late).select("*", tag).coalesce(1), paths.late, "parquet", ["batch_id"])
-        on_time = batch.where(~late)
-        parts = monitoring.rule_period_parts(on_time, rules)
-        write_batch(parts.select("*", tag), paths.parts, "parquet", ["batch_id"])
-        span = on_time.agg(F.min("ts").alias("min_ts"), F.max("ts").alias("max_ts"))
+        # A point counts as long as its period is open; only parts of periods that were emitted are too late.
+        step = F.col("period_s").cast("bigint") * 1_000_000
+        closed = F.lit(False) if watermark is None else F.col("_p") + step <= F.lit(_micros(watermark))
+        parts = monitoring.rule_period_parts(batch, rules).join(
+            broadcast_if_small(rules.select("rule_name", "period_s")), "rule_name").withColumn("_late", closed)
+        write_batch(parts.where("_late").drop("_late", "period_s").select("*", tag).coalesce(1), paths.late, "parquet", ["batch_id"])
+        write_batch(parts.where("NOT _late").drop("_late", "period_s").select("*", tag), paths.parts, "parquet", ["batch_id"])
+        span = batch.agg(F.min("ts").alias("min_ts"), F.max("ts").alias("max_ts"))
         write_batch(span.select(tag, "min_ts", "max_ts").where(F.col("min_ts").isNotNull()), paths.progress,
                     "parquet", ["batch_id"])
         new_lo, new_hi = _progress(spark, paths)
