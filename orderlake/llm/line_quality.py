@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.llm.labelled import fit_logistic, judged, logistic, training_sample, with_scores
-from orderlake.llm.ragged import starts_of
+from orderlake.llm.ragged import held, starts_of
 
 #: Documents per label that training may use.
 SAMPLE_PER_CLASS = 1500
@@ -171,7 +171,13 @@ def scorer(docs: DataFrame, labels: DataFrame, target: str = "quality",
     texts, known = training_sample(docs, labels, target, sample_per_class)
     if len(set(known.tolist())) < 2:
         return lambda texts: np.ones(len(texts))
-    return train_field(texts, known).score
+    field = train_field(texts, known)
+
+    def score(texts: list[str]) -> np.ndarray:
+        held("lines", lambda: None)  # lets go of word tables that earlier stages left in this worker
+        return field.score(texts)
+
+    return score
 
 
 def judge_quality(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:

@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Characters of text that one array pass handles; bounds the memory of a task, not the text.
-CHUNK_CHARS = 4_000_000
+CHUNK_CHARS = 1_500_000
 #: Marks the first word of a text, which has no space before it.  A lone surrogate never occurs in a valid string.
 HEAD = "\ud800"
 _SPACE_AFTER_SPACE = re.compile(r" (?<=\s )")

@@ -56,7 +56,7 @@ def word_hashes(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
 
 def shingles(texts: list[str], words: int = WORDS) -> tuple[np.ndarray, np.ndarray]:
     """64-bit hashes of the n-grams of all texts in one flat array, and their number per text."""
-    table = held("word hashes", lambda: WordTable(word_hashes))
+    table = held("word hashes", lambda: WordTable(word_hashes, limit=300_000, keep=200_000))
     rows, count = table.lookup([t.split() for t in texts])
     if not len(rows):
         return np.zeros(0, np.uint64), np.zeros(len(texts), np.int64)

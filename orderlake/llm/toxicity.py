@@ -307,7 +307,7 @@ def score_texts(texts: list[str], net: GatedNetwork, table: WordTable) -> np.nda
 
 def input_table(net: GatedNetwork) -> WordTable:
     """The network's input vectors of words met so far."""
-    return WordTable(lambda words: (net.embed(words), np.ones(len(words), np.int64)))
+    return WordTable(lambda words: (net.embed(words), np.ones(len(words), np.int64)), limit=300_000, keep=200_000)
 
 
 def scorer(docs: DataFrame, labels: DataFrame, target: str = "toxic",
