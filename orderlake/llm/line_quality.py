@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.llm.labelled import fit_logistic, judged, logistic, training_sample, with_scores
-from orderlake.llm.ragged import held, starts_of
+from orderlake.llm.ragged import held, starts_of, text_chunks
 
 #: Documents per label that training may use.
 SAMPLE_PER_CLASS = 1500
@@ -143,7 +143,7 @@ def train_field(texts: list[str], labels: np.ndarray) -> LineField:
     """Maximise the penalised likelihood of the lines' labels, then calibrate document scores."""
     if len(set(labels.tolist())) < 2:
         raise ValueError("training needs labelled texts of both kinds")
-    features, length, lines = line_features(texts)
+    features, length, lines = (np.concatenate(x) for x in zip(*map(line_features, text_chunks(texts))))
     line_label = np.repeat(labels, lines)
     field = LineField(np.zeros(features.shape[1]), np.zeros((2, 2)), np.array([1.0, 0.0]))
     seen = np.array([[np.sum((lines - 1) * (labels == 0)), 0], [0, np.sum((lines - 1) * (labels == 1))]], float)
