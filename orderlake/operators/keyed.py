@@ -17,8 +17,9 @@ from orderlake.functions.money import money_sum
 from orderlake.operators import cleaning, joins
 from orderlake.sources.tables import LANDED_COLUMNS, ORDER_FIELDS
 
-PROFILE_COLUMNS = ["customer_id", "age", "location", "created_date", "loyalty_tier", "email",
-                   "total_purchases", "last_purchase_date", "changed_at"]
+PROFILE_SCHEMA = ("customer_id string, age int, location string, created_date string, loyalty_tier string, "
+                  "email string, total_purchases int, last_purchase_date string, changed_at timestamp")
+PROFILE_COLUMNS = [column.split()[0] for column in PROFILE_SCHEMA.split(", ")]
 
 
 def keyed_orders(landed: DataFrame) -> DataFrame:
@@ -126,7 +127,10 @@ def encode_orders(orders: DataFrame) -> DataFrame:
             .select(F.col("customer_id").alias("partition_key"), data.alias("data")))
 
 
-def route_to_shards(records: DataFrame, shards: int) -> DataFrame:
-    """Hash-partition records by ``partition_key`` so one customer's records share a shard."""
-    return records.repartition(shards, "partition_key")
+def route_to_shards(records: DataFrame, shards: int | None = None) -> DataFrame:
+    """Hash-partition records by ``partition_key`` so one customer's records share a shard.
+
+    Without a number of shards, there are as many as the session has shuffle partitions.
+    """
+    return records.repartition(shards, "partition_key") if shards else records.repartition("partition_key")
 

@@ -25,7 +25,7 @@ def rebuild_keyed_orders(spark: SparkSession, landed: DataFrame, table: str = KE
     path = fresh_folder(spark, "keyed-orders")
     # Sorting files by customer lets Parquet row-group statistics skip data on customer lookups.
     (keyed.keyed_orders(landed).repartitionByRange("order_id").sortWithinPartitions("customer_id")
-     .write.mode("overwrite").parquet(path))
+     .write.parquet(path))
     lake_writes.switch_table(spark, table, path)
     return path
 
@@ -72,23 +72,30 @@ def customer_profile_upsert(spark: SparkSession, root: str, table: str = KEYED_C
     switched to it, so readers never see a partial table.
     """
     use_utc(spark)
-    path = fresh_folder(spark, "keyed-customers")
-    (keyed.latest_profiles(read_table(spark, root, PROFILE_WRITES)).repartitionByRange("customer_id")
-     .write.mode("overwrite").parquet(path))
-    lake_writes.switch_table(spark, table, path)
+    write_keyed_customers(spark, keyed.latest_profiles(read_table(spark, root, PROFILE_WRITES)), table)
     return spark.table(table)
 
 
-def customer_profiles_from_orders(spark: SparkSession, root: str,
-                                  run_ts: dt.datetime = DEFAULT_RUN_TIME) -> DataFrame:
-    use_utc(spark)
-    return keyed.profiles_from_orders(landed_orders(spark, root), run_ts)
+def write_keyed_customers(spark: SparkSession, profiles: DataFrame, table: str) -> None:
+    path = fresh_folder(spark, "keyed-customers")
+    profiles.repartitionByRange("customer_id").write.parquet(path)
+    lake_writes.switch_table(spark, table, path)
+
 
+def customer_profiles_from_orders(spark: SparkSession, root: str, run_ts: dt.datetime = DEFAULT_RUN_TIME,
+                                  table: str = KEYED_CUSTOMERS_TABLE) -> DataFrame:
+    """Build a profile per customer from its latest order and upsert these into the keyed customer table.
 
-# Shards the published records are routed to.
-PUBLISH_SHARDS = 4
+    Other customers of the table stay as they are.  Returns the profiles that this run applied.
+    """
+    use_utc(spark)
+    profiles = lake_writes.stage_table(keyed.profiles_from_orders(landed_orders(spark, root), run_ts), "order-profiles")
+    current = (spark.table(table) if spark.catalog.tableExists(table)
+               else spark.createDataFrame([], keyed.PROFILE_SCHEMA))
+    write_keyed_customers(spark, keyed.upsert_rows(current, profiles, "customer_id"), table)
+    return profiles
 
 
-def order_publish(spark: SparkSession, root: str, shards: int = PUBLISH_SHARDS) -> DataFrame:
+def order_publish(spark: SparkSession, root: str, shards: int | None = None) -> DataFrame:
     """Stream records for every line-zone order with a customer id, routed so one customer shares a shard."""
     return keyed.route_to_shards(keyed.encode_orders(landed_orders(spark, root)), shards)

@@ -27,24 +27,35 @@ def enriched_clean_orders(spark: SparkSession, root: str) -> DataFrame:
     return enrich.enrich_batch(cleaning.clean_orders(landed_orders(spark, root)))
 
 
+def build_summary(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Summary ``name`` of the clean orders, not yet written."""
+    return summaries.SUMMARIES[name](enriched_clean_orders(spark, root))
+
+
+def replace_summary(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Build summary ``name``, replace the catalog table of that name with its one file, and read that back."""
+    return spark.read.parquet(lake_writes.write_summary(build_summary(spark, root, name),
+                                                        fresh_folder(spark, "analytics"), name, name))
+
+
 def daily_summary(spark: SparkSession, root: str) -> DataFrame:
-    return summaries.daily_summary(enriched_clean_orders(spark, root))
+    return replace_summary(spark, root, "daily_summary")
 
 
 def product_performance(spark: SparkSession, root: str) -> DataFrame:
-    return summaries.product_performance(enriched_clean_orders(spark, root))
+    return replace_summary(spark, root, "product_performance")
 
 
 def customer_segments(spark: SparkSession, root: str) -> DataFrame:
-    return summaries.customer_segments(enriched_clean_orders(spark, root))
+    return replace_summary(spark, root, "customer_segments")
 
 
 def payment_device_analysis(spark: SparkSession, root: str) -> DataFrame:
-    return summaries.payment_device_analysis(enriched_clean_orders(spark, root))
+    return replace_summary(spark, root, "payment_device_analysis")
 
 
 def hourly_patterns(spark: SparkSession, root: str) -> DataFrame:
-    return summaries.hourly_patterns(enriched_clean_orders(spark, root))
+    return replace_summary(spark, root, "hourly_patterns")
 
 
 def summary_revenue_reconciliation(spark: SparkSession, root: str) -> DataFrame:
@@ -96,12 +107,13 @@ def fact_table(spark: SparkSession, root: str, job_name: str = DEFAULT_JOB_NAME,
     return enrich.fact_rows(cleaning.clean_orders(landed_orders(spark, root)), job_name, run_ts)
 
 
-def fact_from_landed_orders(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Write the fact table from the line zone under ``root``, replacing only the order days present.
+LANDED_FACTS_TABLE = "landed_order_facts"
+
+
+def fact_from_landed_orders(spark: SparkSession, root: str, table: str = LANDED_FACTS_TABLE) -> DataFrame:
+    """Build facts from the line zone under ``root`` and replace only their order days in the catalog table.
 
-    ``out`` defaults to a fresh folder under the shared root; the written
-    table is read back.
+    Returns the rows that this run wrote.
     """
-    path = out or fresh_folder(spark, "processed-orders")
-    lake_writes.write_processed(fact_table(spark, root), path)
+    path = lake_writes.replace_days(fact_table(spark, root), table, fresh_folder(spark, "processed-orders"))
     return spark.read.parquet(path).select(*enrich.PROCESSED_COLUMNS)

@@ -1,14 +1,17 @@
 """Writers for the lake folders and the session catalog.
 
-* The fact table is replaced day by day (dynamic partition overwrite), so a
-  rerun over the same raw data leaves it unchanged and never duplicates rows.
-* Summaries are small, bounded tables replaced whole as one file per run.
+* Fact rows go to a new folder per run.  The catalog table is then pointed at it,
+  for all days or only for those present, so a rerun never duplicates rows.
+* Summaries are small, bounded tables of one file per run, replaced the same way.
+  Files of earlier runs stay until their owner removes them.
 * Quarantine and run metrics are append-only and skip empty writes.
 * Tables are exposed through the session catalog and pick up new partitions.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.session import fresh_folder
@@ -19,24 +22,48 @@ from orderlake.operators.enrich import PARTITION_COLUMNS
 MAX_RECORDS_PER_FILE = 1_000_000
 
 
-def write_processed(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write the fact table partitioned by order date; ``overwrite`` replaces only the days present.
+def run_folder(root: str) -> str:
+    """A new, unique folder path under ``root`` for the files of one run."""
+    return f"{root.rstrip('/')}/run-{uuid.uuid4().hex[:12]}"
+
+
+def write_processed(df: DataFrame, path: str) -> None:
+    """Append the fact rows to ``path``, partitioned by order date.
 
     Rows are range-partitioned on (date, order_id), so a large day is spread
     over several tasks instead of landing in one.
     """
     ordered = df.repartitionByRange(*PARTITION_COLUMNS, "order_id")
-    writer = (ordered.write.partitionBy(*PARTITION_COLUMNS)
-              .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE))
-    if mode == "overwrite":
-        writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.mode(mode).parquet(path)
+    (ordered.write.partitionBy(*PARTITION_COLUMNS).option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
+     .mode("append").parquet(path))
+
+
+def replace_days(df: DataFrame, table: str, root: str) -> str:
+    """Write fact rows to a new folder under ``root`` and point their days of ``table`` at it; other days stay.
+
+    Only the list of days reaches the driver.
+    """
+    spark, path = df.sparkSession, run_folder(root)
+    write_processed(df, path)
+    if not spark.catalog.tableExists(table):
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
+        spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet "
+                  f"PARTITIONED BY ({', '.join(PARTITION_COLUMNS)}) LOCATION '{root}'")
+    days = [[f"{c}={day[c]}" for c in PARTITION_COLUMNS]
+            for day in spark.read.parquet(path).select(*PARTITION_COLUMNS).distinct().collect()]
+    if days:
+        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS " + ", ".join(f"PARTITION ({', '.join(d)})" for d in days))
+        spark.sql(f"ALTER TABLE {table} ADD " + " ".join(
+            f"PARTITION ({', '.join(d)}) LOCATION '{path}/{'/'.join(d)}'" for d in days))
+        spark.catalog.refreshTable(table)
+    return path
 
 
-def write_summary(df: DataFrame, root: str, name: str) -> str:
-    """Replace summary ``name`` under ``root`` with one Parquet file."""
-    path = f"{root.rstrip('/')}/{name}"
-    df.coalesce(1).write.mode("overwrite").parquet(path)
+def write_summary(df: DataFrame, root: str, name: str, table: str) -> str:
+    """Write summary ``name`` as one Parquet file in a new folder under ``root`` and switch ``table`` to it."""
+    path = run_folder(f"{root.rstrip('/')}/{name}")
+    df.coalesce(1).write.parquet(path)
+    switch_table(df.sparkSession, table, path)
     return path
 
 
@@ -113,5 +140,5 @@ def stage_table(df: DataFrame, purpose: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = fresh_folder(spark, purpose)
-    df.write.mode("overwrite").parquet(path)
+    df.write.parquet(path)
     return spark.read.parquet(path)

@@ -134,8 +134,9 @@ class KeyedState:
         tail = self.tail(spark, upto, batch_id).where(F.col("batch_id") <= batch_id)
         rows = tail if base is None else base.unionByName(tail)
         path = f"{self.base_root}/v={batch_id}"
-        # Sorted by key inside each partition, so row-group statistics let id lookups skip data.
-        (self.current(rows).repartition(*self.partition_cols).sortWithinPartitions("order_id")
+        # Ranges spread a large day over several tasks; sorted keys let id lookups skip row groups.
+        order = [*self.partition_cols, "order_id"]
+        (self.current(rows).repartitionByRange(*order).sortWithinPartitions(*order)
          .write.mode("overwrite").partitionBy(*self.partition_cols).parquet(path))
         manifest = spark.createDataFrame([(batch_id, path, batch_id)], MANIFEST_SCHEMA)
         (manifest.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

@@ -114,3 +114,24 @@ def test_batch_job_over_odd_rows_reconciles(spark, odd, scratch_dir):
     assert metrics.processed_records == counts.processed_records and metrics.raw_records == counts.raw_records
     daily = spark.read.parquet(result.summary_paths["daily_summary"])
     assert abs(daily.agg(F.sum("total_revenue")).first()[0] - metrics.total_revenue) < 0.005
+
+
+def test_moved_order_is_not_left_on_its_old_day(spark, scratch_dir):
+    # Hand-made correction: a later record of the only order moves it to the next day.
+    out = f"{scratch_dir}/moved"
+    first = _sample_lines(spark)
+    corrected = first.withColumn("line", F.expr(
+        "replace(replace(line, '2026-03-01T10', '2026-03-02T10'), '2026-03-02T00:00:00', '2026-03-03T00:00:00')"))
+    batch_etl.run_batch(spark, first, out, table="facts_moved")
+    batch_etl.run_batch(spark, first.union(corrected), out, table="facts_moved")
+    assert [(r.order_id, r.order_day) for r in spark.table("facts_moved").collect()] == [("o1", 2)]
+    assert [r.order_day for r in spark.table("facts_moved_daily_summary").collect()] == [2]
+
+
+def test_fact_days_are_replaced_and_others_stay(spark, scratch_dir):
+    from orderlake.sources import lake_writes
+    schema = "order_id string, order_year int, order_month int, order_day int"
+    for rows in ([("a", 2026, 3, 1), ("b", 2026, 3, 2)], [("c", 2026, 3, 2), ("d", 2026, 3, 3)]):
+        lake_writes.replace_days(spark.createDataFrame(rows, schema), "facts_by_day", f"{scratch_dir}/facts")
+    assert sorted((r.order_id, r.order_day) for r in spark.table("facts_by_day").collect()) == [
+        ("a", 1), ("c", 2), ("d", 3)]

@@ -108,3 +108,13 @@ def test_routing_keeps_each_customer_on_one_shard(spark, sf001):
     tagged = records.withColumn("shard", F.spark_partition_id()).select("partition_key", "shard").distinct()
     spread = tagged.groupBy("partition_key").agg(F.count("*").alias("n"))
     assert spread.where("n > 1").count() == 0
+
+
+def test_order_profiles_reach_the_keyed_customer_table(spark, sf001):
+    before = {r.customer_id: r for r in keyed_reports.customer_profile_upsert(spark, sf001, "customers_upserted").collect()}
+    applied = {r.customer_id: r for r in
+               keyed_reports.customer_profiles_from_orders(spark, sf001, table="customers_upserted").collect()}
+    after = {r.customer_id: r for r in spark.table("customers_upserted").collect()}
+    assert set(after) == set(before) | set(applied)
+    assert all(after[c].age == r.age and after[c].loyalty_tier is None for c, r in applied.items())
+    assert all(after[c] == r for c, r in before.items() if c not in applied)

@@ -30,3 +30,10 @@ CASES = [
 def test_report_matches_sql(spark, sf001, odd, name, sql):
     for root in (sf001, odd):
         assert_same_rows(getattr(order_reports, name)(spark, root), sql, root)
+
+
+def test_summary_replaces_its_table_with_one_file(spark, sf001, odd):
+    for root in (odd, sf001):
+        rows = order_reports.hourly_patterns(spark, root).collect()
+        table = spark.table("hourly_patterns")
+        assert table.collect() == rows and len(table.inputFiles()) == 1
