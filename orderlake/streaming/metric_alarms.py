@@ -1,16 +1,17 @@
 """Threshold alarms evaluated continuously over a stream of metric points.
 
-Each micro-batch is reduced to per-rule, per-period parts (sum, count,
-maximum), which merge exactly with the parts of earlier batches.  The event
-time watermark is the latest point seen minus the allowed lateness; a
-period's state is emitted once, in the first batch whose watermark passes the
-period's end.  Points of a period that is still open always count, in whatever
-order they arrive; those of emitted periods are set aside as late.  When a bounded source is exhausted,
-``finish`` emits the remaining periods up to the one holding the latest point,
-so the emitted states then equal the batch evaluation over the whole table.
-
-Every write is keyed by batch id, so a restart from the checkpoint replays a
-batch into the same files and never emits a period twice.
+Spark's own event-time watermark decides when a period is over: it trails the
+latest point seen by the allowed lateness.  A first windowed aggregation closes
+each rule's statistic per period, a second one gathers the periods that an alarm
+looks back on, and each state is emitted once, when the watermark passes its
+period's end.  A point counts as long as its period is open, in whatever order
+points arrive, so ``lateness`` must cover the disorder of the source; Spark drops
+later points and counts them in the query's progress.
+
+Periods whose whole look-back holds no point of any series are not emitted, since
+nothing can alarm there; ``read_states`` fills them in.  When a bounded source is
+exhausted, ``finish`` evaluates the periods still open in the state store, up to
+the one holding the latest point, and the states then equal the batch evaluation.
 """
 
 from __future__ import annotations
@@ -18,126 +19,146 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.operators import monitoring
 from orderlake.operators.joins import broadcast_if_small
-from orderlake.streaming.ingest import TRIGGER_INTERVAL, write_batch
+from orderlake.streaming.ingest import TRIGGER_INTERVAL
 from orderlake.streaming.keyed_state import read_if_there
 
-PROGRESS_SCHEMA = "batch_id bigint, min_ts timestamp, max_ts timestamp"
 STATE_COLUMNS = ["rule_name", "period_start", "value", "state"]
-# Batch id under which the closing emission of a bounded source is written.
-FINAL_BATCH = -1
+EMITTED_SCHEMA = ("rule_name string, period_s int, treat_missing_data string, period_start timestamp, "
+                  "value double, state string")
+#: How far points may trail the latest one unless the caller states the disorder of the source.
+LATENESS = dt.timedelta(hours=1)
+#: Parts of the state store.  Points are summed up before they are dealt out, so the state holds a few rows per rule.
+STATE_PARTITIONS = 8
+PARTITIONS_CONF = "spark.sql.shuffle.partitions"
 
 
 @dataclass(frozen=True)
 class AlarmPaths:
     root: str
 
-    @property
-    def parts(self) -> str:
-        return f"{self.root}/period-parts"
-
-    @property
-    def progress(self) -> str:
-        return f"{self.root}/progress"
-
     @property
     def states(self) -> str:
         return f"{self.root}/states"
 
     @property
-    def late(self) -> str:
-        return f"{self.root}/late-parts"
+    def closing(self) -> str:
+        return f"{self.root}/closing-states"
 
     @property
     def checkpoint(self) -> str:
         return f"{self.root}/_checkpoint"
 
 
-def _progress(spark: SparkSession, paths: AlarmPaths, before_batch: int | None = None):
-    """(earliest point, latest point) over the batches before ``before_batch`` (all when None)."""
-    table = read_if_there(spark, paths.progress, PROGRESS_SCHEMA)
-    if table is None:
-        return None, None
-    if before_batch is not None:
-        table = table.where(F.col("batch_id") < before_batch)
-    row = table.agg(F.min("min_ts"), F.max("max_ts")).first()
-    return row[0], row[1]
-
-
-def _emit(spark: SparkSession, paths: AlarmPaths, rules: DataFrame, lo, upto_us: int, after_us: int | None,
-          batch_id: int, include_holding: bool) -> None:
-    """Write states of periods ending by ``upto_us`` (or holding it) and not covered by ``after_us``."""
-    parts = spark.read.parquet(paths.parts)
-    values = monitoring.rule_period_values(parts, rules)
-    hi = dt.datetime.fromtimestamp(upto_us / 1_000_000, dt.timezone.utc).replace(tzinfo=None)
-    grid = monitoring.rule_periods(rules, lo, hi)
-    step = F.col("period_s").cast("bigint") * 1_000_000
-    end = F.col("_p") + step
-    ready = (F.col("_p") <= F.lit(upto_us)) if include_holding else (end <= F.lit(upto_us))
-    if after_us is not None:
-        ready = ready & (end > F.lit(after_us))
-    states = monitoring.alarm_states(values, grid.where(ready))
-    tag = F.lit(batch_id).cast("bigint").alias("batch_id")
-    write_batch(states.select(*STATE_COLUMNS, tag).coalesce(1), paths.states, "parquet", ["batch_id"])
-
-
-def _micros(ts: dt.datetime) -> int:
-    """Epoch microseconds of a session (UTC) timestamp."""
-    return int(ts.replace(tzinfo=dt.timezone.utc).timestamp() * 1_000_000)
-
-
-def process_batch(batch: DataFrame, batch_id: int, paths: AlarmPaths, rules: DataFrame,
-                  lateness: dt.timedelta) -> None:
-    spark = batch.sparkSession
-    batch = batch.persist()
-    try:
-        lo, hi = _progress(spark, paths, before_batch=batch_id)
-        watermark = None if hi is None else hi - lateness
-        tag = F.lit(batch_id).cast("bigint").alias("batch_id")
-        # A point counts as long as its period is open; only parts of periods that were emitted are too late.
-        step = F.col("period_s").cast("bigint") * 1_000_000
-        closed = F.lit(False) if watermark is None else F.col("_p") + step <= F.lit(_micros(watermark))
-        parts = monitoring.rule_period_parts(batch, rules).join(
-            broadcast_if_small(rules.select("rule_name", "period_s")), "rule_name").withColumn("_late", closed)
-        write_batch(parts.where("_late").drop("_late", "period_s").select("*", tag).coalesce(1), paths.late, "parquet", ["batch_id"])
-        write_batch(parts.where("NOT _late").drop("_late", "period_s").select("*", tag), paths.parts, "parquet", ["batch_id"])
-        span = batch.agg(F.min("ts").alias("min_ts"), F.max("ts").alias("max_ts"))
-        write_batch(span.select(tag, "min_ts", "max_ts").where(F.col("min_ts").isNotNull()), paths.progress,
-                    "parquet", ["batch_id"])
-        new_lo, new_hi = _progress(spark, paths)
-        if new_hi is None:
-            return
-        before_us = None if watermark is None else _micros(watermark)
-        now_us = _micros(new_hi - lateness)
-        _emit(spark, paths, rules, new_lo, now_us, before_us, batch_id, include_holding=False)
-    finally:
-        batch.unpersist()
-
-
-def start_metric_alarms(stream: DataFrame, rules: DataFrame, root: str,
-                        lateness: dt.timedelta = dt.timedelta(0), available_now: bool = False):
+def _micros(seconds: Column) -> Column:
+    return seconds.cast("bigint") * 1_000_000
+
+
+def period_parts(points: DataFrame, rules: DataFrame, lateness: dt.timedelta) -> DataFrame:
+    """Sum, count and maximum per rule and closed period; rows without a rule stand for the points of all series."""
+    timed = points.withWatermark("ts", f"{int(lateness.total_seconds() * 1000)} milliseconds")
+    wanted = monitoring.keyed_rules(rules).select("rule_name", *monitoring.SERIES_KEYS, "period_s")
+    own = (monitoring.with_series(timed).join(broadcast_if_small(wanted), monitoring.SERIES_KEYS)
+           .select("rule_name", "period_s", "ts", "value"))
+    every = (timed.crossJoin(broadcast_if_small(rules.select("period_s").distinct()))
+             .select(F.lit(None).cast("string").alias("rule_name"), "period_s", "ts", F.lit(None).cast("double").alias("value")))
+    end = monitoring.period_start(F.col("ts"), F.col("period_s")) + F.make_dt_interval(secs=F.col("period_s"))
+    # The period's end takes over the event-time mark of ``ts``, so a period closes once the watermark passes it.
+    mark = timed.schema["ts"].metadata
+    return (own.unionByName(every).select("rule_name", "period_s", end.alias("period_end", metadata=mark), "value")
+            .groupBy("rule_name", "period_s", "period_end")
+            .agg(F.sum("value").alias("_sum"), F.count("value").alias("_n"), F.max("value").alias("_max")))
+
+
+def period_states(parts: DataFrame, rules: DataFrame, mark: dict) -> DataFrame:
+    """The state of each period from the closed periods it looks back on (``mark``: the event-time mark)."""
+    own = broadcast_if_small(rules.select("rule_name", F.col("period_s").alias("_step"), "statistic", "evaluation_periods",
+                                          "threshold", "treat_missing_data"))
+    parts = parts.withColumnRenamed("rule_name", "_of")
+    seen = parts.join(own, (F.col("period_s") == F.col("_step")) & (F.col("_of").isNull() | (F.col("_of") == F.col("rule_name"))))
+    value = F.when(F.col("_of").isNotNull(), monitoring.statistic_value(F.col("statistic")))
+    looking = seen.withColumn("_v", value).withColumn(
+        "_back", F.explode(F.sequence(F.lit(0), F.col("evaluation_periods") - 1)))
+    target = F.col("period_end") + F.make_dt_interval(secs=F.col("_back") * F.col("period_s"))
+    settings = ["rule_name", "period_s", "evaluation_periods", "treat_missing_data"]
+    return (looking.select(*settings, "threshold", "_back", "_v", target.alias("target_end", metadata=mark))
+            .groupBy(*settings, "target_end")
+            .agg(F.count("_v").alias("_present"), F.count_if(F.col("_v") > F.col("threshold")).alias("_breaching"),
+                 F.max(F.when(F.col("_back") == 0, F.col("_v"))).alias("value"))
+            .select("rule_name", "period_s", "treat_missing_data",
+                    (F.col("target_end") - F.make_dt_interval(secs=F.col("period_s"))).alias("period_start"), "value",
+                    monitoring.alarm_state(F.col("_present"), F.col("_breaching")).alias("state")))
+
+
+def start_metric_alarms(stream: DataFrame, rules: DataFrame, root: str, lateness: dt.timedelta = LATENESS,
+                        available_now: bool = False):
     """Start the streaming alarm evaluation over metric points; returns the running query."""
     paths = AlarmPaths(root.rstrip("/"))
     rules = rules.cache()
-    writer = (stream.writeStream
-              .foreachBatch(lambda df, batch_id: process_batch(df, batch_id, paths, rules, lateness))
-              .option("checkpointLocation", paths.checkpoint))
+    parts = period_parts(stream, rules, lateness)
+    states = period_states(parts, rules, parts.schema["period_end"].metadata)
+    # A batch closes few periods, so one file holds them.
+    writer = (states.repartition(1).writeStream.format("parquet").outputMode("append")
+              .option("path", paths.states).option("checkpointLocation", paths.checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=TRIGGER_INTERVAL)
-    return writer.start()
+    # A query keeps the settings that its session had at the start.
+    conf = stream.sparkSession.conf
+    before = conf.get(PARTITIONS_CONF)
+    conf.set(PARTITIONS_CONF, STATE_PARTITIONS)
+    try:
+        return writer.start()
+    finally:
+        conf.set(PARTITIONS_CONF, before)
 
 
-def finish(spark: SparkSession, root: str, rules: DataFrame, lateness: dt.timedelta = dt.timedelta(0)) -> None:
-    """After a bounded source is exhausted: emit every remaining period up to the one holding the latest point."""
+def _open_parts(spark: SparkSession, paths: AlarmPaths) -> DataFrame:
+    """The parts of periods that are still open, from the state store of the first aggregation."""
+    for operator in (0, 1):
+        state = spark.read.format("statestore").option("operatorId", operator).load(paths.checkpoint)
+        if "period_end" in state.schema["key"].dataType.names:
+            break
+    start = F.unix_micros("key.period_end") - _micros(F.col("key.period_s"))
+    return state.select("key.rule_name", "key.period_s", start.alias("_p"), F.col("value.sum").alias("_sum"),
+                        F.col("value.count").alias("_n"), F.col("value.max").alias("_max"))
+
+
+def finish(spark: SparkSession, root: str, rules: DataFrame) -> None:
+    """After a bounded source is exhausted: evaluate every remaining period up to the one holding the latest point."""
     paths = AlarmPaths(root.rstrip("/"))
-    lo, hi = _progress(spark, paths)
-    if hi is None:
+    if read_if_there(spark, paths.states, EMITTED_SCHEMA) is None:
         return
-    _emit(spark, paths, rules, lo, _micros(hi), _micros(hi - lateness), FINAL_BATCH, include_holding=True)
+    parts = _open_parts(spark, paths)
+    emitted = spark.read.schema(EMITTED_SCHEMA).parquet(paths.states).withColumn("_p", F.unix_micros("period_start"))
+    values = (monitoring.rule_period_values(parts.where("rule_name IS NOT NULL"), rules)
+              .unionByName(emitted.where("value IS NOT NULL").select("rule_name", "_p", "value")))
+    span = parts.where("rule_name IS NULL").groupBy("period_s").agg(F.min("_p").alias("_lo"), F.max("_p").alias("_hi"))
+    last = emitted.groupBy("rule_name").agg(F.max("_p").alias("_last"))
+    step = _micros(F.col("period_s"))
+    begin = F.coalesce(F.col("_last") + step, F.col("_lo"))
+    grid = (rules.join(span, "period_s").join(last, "rule_name", "left")
+            .select("rule_name", "period_s", "evaluation_periods", "threshold", "treat_missing_data",
+                    F.explode(F.sequence(begin, F.col("_hi"), step)).alias("_p")))
+    states = monitoring.alarm_states(values, grid)
+    states.select("rule_name", "period_s", "treat_missing_data", "period_start", "value", "state").write.mode(
+        "overwrite").parquet(paths.closing)
 
 
 def read_states(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(AlarmPaths(root).states).select(*STATE_COLUMNS)
+    """The states of all periods up to the last one evaluated of each rule."""
+    paths = AlarmPaths(root.rstrip("/"))
+    emitted = spark.read.schema(EMITTED_SCHEMA).parquet(paths.states)
+    closing = read_if_there(spark, paths.closing, EMITTED_SCHEMA)
+    if closing is not None:
+        emitted = emitted.unionByName(closing)
+    step = F.make_dt_interval(secs=F.col("period_s"))
+    every = (emitted.groupBy("rule_name", "period_s")
+             .agg(F.min("period_start").alias("_lo"), F.max("period_start").alias("_hi"),
+                  F.max("treat_missing_data").alias("_missing"))
+             .select("rule_name", "_missing", F.explode(F.sequence("_lo", "_hi", step)).alias("period_start")))
+    silent = F.when(F.col("_missing") == "notBreaching", "OK").otherwise("INSUFFICIENT_DATA")
+    return (every.join(emitted, ["rule_name", "period_start"], "left")
+            .withColumn("state", F.coalesce("state", silent)).select(*STATE_COLUMNS))
