@@ -4,7 +4,7 @@ The vectors are dealt to shards of a bounded size.  Each shard builds a forest:
 per tree one long hash string of signs for every vector, in a sorted array.  A
 query descends all trees to the entries that share its longest prefix, and then
 ascends all of them in step, one bit at a time, until enough candidates share the
-prefix.  The candidates' exact distances give the shard's nearest, and the nearest
+prefix, or all do.  The candidates' exact distances give the shard's nearest, and the nearest
 of all shards are merged.
 
 Queries and vectors meet shard by shard; queries pass through in batches, so a
@@ -52,8 +52,9 @@ class PrefixForest:
         """One string of signs per tree and vector, as an integer whose first bit is the highest."""
         return [(vectors @ planes > 0) @ (1 << np.arange(self.depth - 1, -1, -1)) for planes in self.planes]
 
-    def candidates(self, queries: np.ndarray, least: int) -> Iterator[np.ndarray]:
-        """Per query the rows that share a prefix with it, at the longest length that ``least`` entries share."""
+    def candidates(self, ids: np.ndarray, queries: np.ndarray, least: int, count: int) -> Iterator[np.ndarray]:
+        """Per query the other rows that share a prefix with it, at the longest length that ``least`` entries of the
+        trees and ``count`` different rows share; all other rows where there is no such length."""
         strings = self.hashes(queries)
         begin = np.empty((self.depth + 1, len(strings), len(queries)), np.int64)
         end = np.empty_like(begin)
@@ -63,19 +64,24 @@ class PrefixForest:
                 prefix = own >> rest << rest
                 begin[length, t] = np.searchsorted(entries, prefix)
                 end[length, t] = np.searchsorted(entries, prefix + (1 << rest))
-        enough = (end - begin).sum(1) >= least
+        # A query meets its own row in every tree.
+        enough = (end - begin).sum(1) - len(strings) * np.isin(ids, self.ids) >= least
         # Longer prefixes share fewer entries; length 0 shares all.
         level = np.where(enough.any(0), self.depth - enough[::-1].argmax(0), 0)
         for q, length in enumerate(level):
-            met = np.zeros(len(self.ids), bool)
-            for order, a, b in zip(self.order, begin[length, :, q], end[length, :, q]):
-                met[order[a:b]] = True
-            yield np.flatnonzero(met)
+            for shorter in range(length, -1, -1):
+                met = np.zeros(len(self.ids), bool)
+                for order, a, b in zip(self.order, begin[shorter, :, q], end[shorter, :, q]):
+                    met[order[a:b]] = True
+                rows = np.flatnonzero(met)
+                rows = rows[self.ids[rows] != ids[q]]
+                if len(rows) >= count:
+                    break
+            yield rows
 
     def nearest(self, ids: np.ndarray, queries: np.ndarray, count: int, share: float) -> Iterator[tuple]:
         """The nearest candidates of each query as (query id, ids, Euclidean distances), ties to the smaller id."""
-        for own, query, rows in zip(ids, queries, self.candidates(queries, int(share * len(self.ids)))):
-            rows = rows[self.ids[rows] != own]
+        for own, query, rows in zip(ids, queries, self.candidates(ids, queries, int(share * len(self.ids)), count)):
             distance = np.sqrt(((self.vectors[rows] - query) ** 2).sum(1))
             best = np.lexsort((self.ids[rows], distance))[:count]
             yield own, self.ids[rows[best]], distance[best]

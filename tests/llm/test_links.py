@@ -115,6 +115,14 @@ def test_nearest_vectors_reach_recall(table):
     assert vector_search.search(table.limit(0), F.lit(True)).count() == 0
 
 
+@pytest.mark.parametrize("rows", [2, 8, 14, 40])
+def test_small_tables_give_all_neighbours_they_have(spark, rows):
+    draw = np.random.default_rng(rows)
+    table = spark.createDataFrame([(i, draw.standard_normal(16).tolist()) for i in range(rows)], "vec_id long, embedding array<double>")
+    found = vector_search.search(table, F.lit(True)).groupBy("query_id").count().collect()
+    assert {r["query_id"]: r["count"] for r in found} == {i: min(rows - 1, vector_search.NEAREST) for i in range(rows)}
+
+
 def test_url_rules_equal_brute_force(spark):
     rules = [("org", "/", "allow"), ("example.org", "/es/", "block"), ("com", "/fr/", "allow"), ("com", "/fr/xy", "block"), ("a.b.com", "/", "block")]
     hosts = ["org", "example.org", "www.Example.ORG", "notexample.org", "com", "b.com", "a.b.com", "x.a.b.com", "example.com:80", ""]
