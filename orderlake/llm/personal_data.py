@@ -4,7 +4,7 @@ Two kinds of spans are found, all with DataFrame functions only:
 
 - Base spans match a strict pattern per kind and pass its check (parts at most
   255, the Luhn sum, the number of digits).  They are always redacted.
-- Candidates come from wide patterns: addresses spelt with "at" and "dot", and
+- Candidates come from wide patterns: addresses with "at" or "dot" spelt out, and
   digit groups with any separators.  Boosted trees score them by format and
   context, and those above a calibrated threshold are added where no base span lies.
 
@@ -38,7 +38,8 @@ PATTERNS = {
 NEEDS = {"email": r"@[A-Za-z0-9-]", "ip": r"[0-9]\.[0-9]", "card": r"[0-9][\x20-]?[0-9]", "phone": r"\+[0-9]"}
 PART = r"0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9]?)"
 # Wide patterns of the candidates.
-SPELT = r"[A-Za-z0-9._%+-]++ ?(?:@|[(\[]at[)\]]|(?<= )at(?= )) ?[A-Za-z0-9-]++(?: ?(?:[(\[]dot[)\]]|(?<= )dot(?= )) ?[A-Za-z0-9-]++)++"
+SPELT = (r"(?i)(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++ ?(?:@|[(\[] ?at ?[)\]]|(?<= )at(?= )) ?[A-Za-z0-9-]++"
+         r"(?:\.[A-Za-z0-9-]++| ?(?:[(\[] ?dot ?[)\]]|(?<= )dot(?= )) ?[A-Za-z0-9-]++)++")
 NUMBER = r"[+(]?[0-9](?:[\x20()./-]{0,3}[0-9])++"
 HINT = r"(?i)(?:tel|phone|call|fax|mobile|card|mail|contact|fon|karte|carte|tarjeta|appel|llam|ip|host)[^A-Za-z0-9]{0,4}$"
 
@@ -102,7 +103,8 @@ def features(value: Column, before: Column, after: Column) -> list[Column]:
     flag = lambda condition: condition.cast("int")
     return [F.length(digits(value)), F.length(value), F.size(F.split(value, "[^0-9]+")),
             F.length(F.regexp_replace(value, r"[^.]", "")), flag(value.rlike(r"^\+")), flag(value.rlike(r"[()]")),
-            flag(value.rlike(r"@|\bat\b")), flag(value.rlike(r"\bdot\b")), flag(value.rlike("/")),
+            flag(value.rlike(r"(?i)@|\bat\b")), flag(value.rlike(r"(?i)\bdot\b")), flag(value.rlike("/")),
+            flag(value.rlike(r"(?i)@|[(\[] ?at ?[)\]]")),
             F.length(F.regexp_extract(value, "[0-9]+$", 0)), flag(before.rlike("[A-Za-z0-9=\"$#]$")),
             flag(after.rlike(r"^[A-Za-z0-9%\"]")), flag(before.rlike(HINT)),
             flag((F.length(digits(value)) >= 13) & F.call_function("luhn_check", digits(value)))]
@@ -175,7 +177,7 @@ def boost(x: np.ndarray, y: np.ndarray) -> BoostedTrees:
 
 def candidates(text: Column) -> Column:
     """The wide matches of a text that may be personal data."""
-    spelt = find_spans(text, SPELT, r"(?i)\bdot\b")
+    spelt = find_spans(text, SPELT, r"(?i)@|[(\[ ]at[)\] ]")
     numbers = F.filter(find_spans(text, NUMBER, r"[0-9]"), lambda s: F.length(digits(s["value"])) >= 7)
     return F.concat(spelt, numbers)
 
@@ -210,7 +212,11 @@ def train_trees(docs: DataFrame, text_col: str = "text") -> BoostedTrees:
         for pattern, word in rewritten:
             hidden = F.regexp_replace(hidden, pattern, word)
         forms = [value] if not label else [value, F.when(value.rlike("[@+]"), hidden).otherwise(value)]
-        return F.array(*[F.array(*[c.cast("double") for c in [*features(v, before, after), F.lit(label)]]) for v in forms])
+        rows = [F.array(*[c.cast("double") for c in [*features(v, before, after), F.lit(label)]]) for v in forms]
+        if label:  # an address may also keep its dots
+            half = F.regexp_replace(value, "@", " (at) ")
+            rows.append(F.when(value.rlike("@"), F.array(*[c.cast("double") for c in [*features(half, before, after), F.lit(label)]])))
+        return F.array_compact(F.array(*rows))
 
     positive = F.flatten(F.transform(known, lambda s: example(s, 1)))
     negative = F.flatten(F.transform(F.filter("_wide", lambda s: apart(s, bases)), lambda s: example(s, 0)))
@@ -222,7 +228,7 @@ def train_trees(docs: DataFrame, text_col: str = "text") -> BoostedTrees:
 
 def kind_of(value: Column) -> Column:
     """The kind that the format of a candidate suggests."""
-    return (F.when(value.rlike(r"@|\bat\b"), "email").when(value.rlike(r"^[0-9]+(\.[0-9]+){3}$"), "ip")
+    return (F.when(value.rlike(r"(?i)@|\bat\b"), "email").when(value.rlike(r"^[0-9]+(\.[0-9]+){3}$"), "ip")
             .when(F.length(digits(value)) >= 13, "card").otherwise("phone"))
 
 

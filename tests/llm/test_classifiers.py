@@ -112,6 +112,15 @@ def test_redaction_adds_hidden_addresses_and_keeps_columns(spark, tables):
     assert [r["text"] for r in redacted.orderBy("doc_id").collect()] == ["write to [EMAIL] now", "[EMAIL], call [PHONE].", None, "nothing here"]
 
 
+def test_redaction_adds_addresses_with_plain_dots_or_capitals(spark, tables):
+    model = personal_data.train_trees(tables[0])
+    # Made-up addresses.
+    hidden = ["ann.42 (at) example.com", "ann.42 [at] mail.example.com", "ann.42 AT example DOT com"]
+    docs = spark.createDataFrame([(i, f"write to {t} now") for i, t in enumerate(hidden)] + [(9, "we met at noon. Then we left at 5.")], "doc_id long, text string")
+    redacted = [r["text"] for r in personal_data.redact(docs, model).orderBy("doc_id").collect()]
+    assert redacted == ["write to [EMAIL] now"] * 3 + ["we met at noon. Then we left at 5."]
+
+
 def test_judged_columns(spark):
     scores = spark.createDataFrame([(1, 0.2), (None, 0.9)], "doc_id long, score double")
     assert [tuple(r)[2:] for r in judged(scores, 0.3).collect()] == [(0.2, 0), (0.9, 1)]
