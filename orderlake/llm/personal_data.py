@@ -45,6 +45,8 @@ HINT = r"(?i)(?:tel|phone|call|fax|mobile|card|mail|contact|fon|karte|carte|tarj
 
 #: Documents of the training sample, on average; boosting rounds; least precision of what is added.
 SAMPLE_DOCS, ROUNDS, RATE, PRECISION = 20_000, 24, 0.3, 0.95
+#: Most examples that the trees are fitted to.
+MOST_EXAMPLES = 200_000
 SPAN = "struct<start:int,end:int,value:string>"
 
 
@@ -197,10 +199,11 @@ def context(text: Column, span: Column) -> tuple[Column, Column]:
 
 
 def train_trees(docs: DataFrame, text_col: str = "text") -> BoostedTrees:
-    """Fit the trees to about SAMPLE_DOCS documents, drawn by a hash of their text."""
-    share = max(1, docs.count() // SAMPLE_DOCS)
+    """Fit the trees to at most MOST_EXAMPLES spans of about SAMPLE_DOCS different texts, drawn by their hash."""
+    different = docs.select(F.approx_count_distinct(F.xxhash64(text_col))).first()[0]
+    share = max(1, different // SAMPLE_DOCS)
     text = F.coalesce(F.col("_text"), F.lit(""))
-    drawn = docs.select(F.col(text_col).alias("_text")).where(F.pmod(F.xxhash64("_text"), F.lit(share)) == 0)
+    drawn = docs.select(F.col(text_col).alias("_text")).where(F.pmod(F.xxhash64("_text"), F.lit(share)) == 0).distinct()
     found = base_spans(drawn, "_text").withColumn("_wide", candidates(text))
     bases = [F.col(f"_{kind}") for kind in KINDS]
     known = F.concat(*bases)
@@ -220,7 +223,8 @@ def train_trees(docs: DataFrame, text_col: str = "text") -> BoostedTrees:
 
     positive = F.flatten(F.transform(known, lambda s: example(s, 1)))
     negative = F.flatten(F.transform(F.filter("_wide", lambda s: apart(s, bases)), lambda s: example(s, 0)))
-    rows = found.select(F.explode(F.concat(positive, negative)).alias("x")).collect()
+    examples = found.select(F.xxhash64("_text").alias("_drawn"), F.posexplode(F.concat(positive, negative)).alias("_place", "x"))
+    rows = examples.orderBy(F.xxhash64("_drawn", "_place")).limit(MOST_EXAMPLES).select("x").collect()
     table = np.array([r["x"] for r in rows], float).reshape(len(rows), -1)
     table = table[np.lexsort(table.T)] if len(table) else np.zeros((0, 1))
     return boost(table[:, :-1], table[:, -1])

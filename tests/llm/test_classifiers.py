@@ -121,6 +121,18 @@ def test_redaction_adds_addresses_with_plain_dots_or_capitals(spark, tables):
     assert redacted == ["write to [EMAIL] now"] * 3 + ["we met at noon. Then we left at 5."]
 
 
+def test_training_examples_are_bounded_and_copies_count_once(spark, monkeypatch):
+    sizes = []
+    monkeypatch.setattr(personal_data, "boost", lambda x, y: sizes.append(len(y)))
+    # Made-up addresses and numbers.
+    once = spark.createDataFrame([("a@b.example, 1.2.3.4",), ("c@d.example 1234567",)], "text string")
+    personal_data.train_trees(once)
+    personal_data.train_trees(once.crossJoin(spark.range(50)).select("text"))
+    monkeypatch.setattr(personal_data, "MOST_EXAMPLES", 4, raising=False)
+    personal_data.train_trees(once)
+    assert sizes[0] == sizes[1] > 4 and sizes[2] == 4
+
+
 def test_judged_columns(spark):
     scores = spark.createDataFrame([(1, 0.2), (None, 0.9)], "doc_id long, score double")
     assert [tuple(r)[2:] for r in judged(scores, 0.3).collect()] == [(0.2, 0), (0.9, 1)]
