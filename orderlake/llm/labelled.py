@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 from orderlake.llm.ragged import text_chunks
 
 FOLDS = 5
-#: Longer texts are left out of training samples (never out of scoring), which bounds the sample's memory.
+#: Of longer texts only the first whole lines are used for training (all of them for scoring), which bounds the sample's memory.
 MOST_SAMPLE_CHARS = 12_000
 
 
@@ -22,22 +22,31 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string")) % FOLDS == 0, F.lit(False))
 
 
+def first_lines(text: Column, most: int = MOST_SAMPLE_CHARS) -> Column:
+    """The whole lines within the first ``most`` characters; the characters themselves where no line with words fits."""
+    begin = F.substring(text, 1, most)
+    lines = F.regexp_replace(begin, r"\n[^\n]*\z", "")
+    return F.when(F.length(text) <= most, text).when(lines.rlike(r"\S"), lines).otherwise(begin)
+
+
 def training_sample(docs: DataFrame, labels: DataFrame, target: str, per_class: int,
                     id_col: str = "doc_id", text_col: str = "text") -> tuple[list[str], np.ndarray]:
     """Texts and labels (0 or 1) of at most ``per_class`` documents per label, outside the held-out fold.
 
     The documents are drawn by a hash of their id, so the same table gives the
-    same sample.  Only the drawn ids, a bounded number, are sent to the tasks.
+    same sample.  Texts over MOST_SAMPLE_CHARS are drawn only where a label has too
+    few shorter ones, and give their first whole lines up to that length.  Only the drawn ids, a bounded number, are sent to the tasks.
     """
     known = labels.where(F.col(target).isin(0, 1) & F.col(id_col).isNotNull() & ~held_out(F.col(id_col)))
-    known = known.select(F.col(id_col).alias("_id"), F.col(target).alias("_label")).distinct()
+    known = known.select(F.col(id_col).alias("_id"), F.col(target).alias("_label"))
+    texts = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text")).where("_text is not null")
+    sizes = texts.select("_id", (F.length("_text") > MOST_SAMPLE_CHARS).alias("_long"))
+    known = known.join(sizes, "_id").groupBy("_id", "_label").agg(F.max("_long").alias("_long"))
     drawn = None
     for value in (0, 1):
-        one = known.where(F.col("_label") == value).orderBy(F.xxhash64("_id"), "_id").limit(per_class)
+        one = known.where(F.col("_label") == value).orderBy("_long", F.xxhash64("_id"), "_id").limit(per_class).drop("_long")
         drawn = one if drawn is None else drawn.unionByName(one)
-    texts = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text")).where(
-        F.length("_text") <= MOST_SAMPLE_CHARS)
-    rows = texts.join(F.broadcast(drawn), "_id").select("_id", "_text", "_label").collect()
+    rows = texts.join(F.broadcast(drawn), "_id").select("_id", first_lines(F.col("_text")).alias("_text"), "_label").collect()
     rows.sort(key=lambda r: (r["_id"], r["_label"], r["_text"]))
     return [r["_text"] for r in rows], np.array([r["_label"] for r in rows], np.float64)
 

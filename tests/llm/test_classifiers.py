@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from orderlake.llm import line_quality, personal_data, toxicity
-from orderlake.llm.labelled import judged
+from orderlake.llm.labelled import MOST_SAMPLE_CHARS, judged, training_sample
 from tests.conftest import data_root
 
 # Made-up texts with personal data in odd places.
@@ -133,6 +133,17 @@ def test_training_examples_are_bounded_and_copies_count_once(spark, monkeypatch)
     assert sizes[0] == sizes[1] > 4 and sizes[2] == 4
 
 
+def test_long_texts_stand_in_where_a_label_has_no_others(spark):
+    # Made-up texts: all of label 1 are long, and half of label 0.
+    long = "a line of a long book\n" * 1000
+    docs = spark.createDataFrame([(i, long if i % 4 else "short") for i in range(80)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(80)], "doc_id long, toxic int")
+    texts, known = training_sample(docs, labels, "toxic", 10)
+    assert known.tolist().count(0) == known.tolist().count(1) == 10
+    assert {t for t, k in zip(texts, known) if k == 0} == {"short"}
+    assert all(len(t) <= MOST_SAMPLE_CHARS and set(t.split("\n")) == {"a line of a long book"} for t, k in zip(texts, known) if k)
+
+
 def test_judged_columns(spark):
     scores = spark.createDataFrame([(1, 0.2), (None, 0.9)], "doc_id long, score double")
     assert [tuple(r)[2:] for r in judged(scores, 0.3).collect()] == [(0.2, 0), (0.9, 1)]
