@@ -12,8 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.llm import (line_quality, packing, personal_data, piece_codec, shingle_join, token_files, toxicity,
-                           url_rules, vector_dedup, vector_search)
+from orderlake.llm import (line_quality, packing, personal_data, phrases, piece_codec, shingle_join, source_audit,
+                           token_files, toxicity, url_rules, vector_dedup, vector_search)
 from orderlake.session import fresh_folder
 from orderlake.sources.tables import read_table
 
@@ -79,3 +79,13 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
 def piece_round_trip(spark: SparkSession, root: str) -> DataFrame:
     """Encode and decode every document with a SentencePiece model, as digests."""
     return piece_codec.round_trip_digests(read_table(spark, root, "documents"), tokenizer_file("piece_bpe_32k.model"))
+
+
+def collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The phrases of each language whose words keep together most."""
+    return phrases.mine_phrases(read_table(spark, root, "documents"))
+
+
+def source_divergence(spark: SparkSession, root: str) -> DataFrame:
+    """How the word use of every source differs from the others of its language."""
+    return source_audit.source_differences(read_table(spark, root, "documents"))
