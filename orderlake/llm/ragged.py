@@ -6,6 +6,7 @@ each row, so that whole Arrow batches are handled by a few array operations.
 
 from __future__ import annotations
 
+import ctypes
 import re
 from collections.abc import Callable, Iterable, Iterator
 
@@ -14,8 +15,6 @@ import pyarrow as pa
 
 #: Characters of text that one array pass handles; bounds the memory of a task, not the text.
 CHUNK_CHARS = 1_500_000
-#: Marks the first word of a text, which has no space before it.  A lone surrogate never occurs in a valid string.
-HEAD = "\ud800"
 _SPACE_AFTER_SPACE = re.compile(r" (?<=\s )")
 _WORD_SPACE = re.compile(r" (?<!\s )")
 
@@ -136,6 +135,16 @@ def held(key, build: Callable):
     tables together would outgrow its memory.
     """
     if key not in _HELD:
-        _HELD.clear()
+        if _HELD:
+            _HELD.clear()
+            give_back_memory()
         _HELD[key] = build()
     return _HELD[key]
+
+
+def give_back_memory() -> None:
+    """Return freed memory to the system, which the C library would else keep for this worker (where it can)."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)

@@ -32,11 +32,17 @@ class Words:
     names: pa.BinaryArray
 
 
+def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Where each text (no nulls) starts in their joined UTF-8 bytes, with the end of the last, and these bytes."""
+    starts = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset:texts.offset + len(texts) + 1].astype(np.int64)
+    data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[starts[0]:starts[-1]]
+    return starts - starts[0], data
+
+
 def text_slices(texts: pa.Array, most: int = CHUNK_BYTES) -> Iterator[tuple[int, pa.Array]]:
     """Consecutive texts (null: empty) of about ``most`` bytes, with the row that each slice begins at."""
     texts = texts.fill_null("")
-    ends = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset:texts.offset + len(texts) + 1].astype(np.int64)
-    at = 0
+    ends, at = text_bytes(texts)[0], 0
     while at < len(texts):
         to = max(at + 1, int(np.searchsorted(ends, ends[at] + most, side="right")) - 1)
         yield at, texts.slice(at, to - at)
@@ -45,9 +51,8 @@ def text_slices(texts: pa.Array, most: int = CHUNK_BYTES) -> Iterator[tuple[int,
 
 def cut_words(texts: pa.Array, kinds: np.ndarray) -> Words:
     """The words of ``texts`` (no nulls), with A-Z in lower case; ``kinds`` gives GAP, WORD or BORDER per byte."""
-    starts = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset:texts.offset + len(texts) + 1].astype(np.int64)
-    data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[starts[0]:starts[-1]]
-    starts = starts[:-1] - starts[0]
+    starts, data = text_bytes(texts)
+    starts = starts[:-1]
     kind = kinds[data]
     inside = kind == WORD
     heads = np.zeros(len(data) + 1, bool)

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import glob
 import os
 import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -46,6 +49,26 @@ def test_ids_equal_the_library(name):
             assert flat[a:b].tolist() == library.encode(text, add_special_tokens=False).ids + [1], repr(text)
 
 
+def test_forgotten_segments_are_encoded_again():
+    path, texts = f"{folder()}/byte_bpe_50k.json", odd_texts()
+    small, whole = token_files.SegmentTable(path, most=40), token_files.SegmentTable(path)
+    for k in range(0, 2 * len(texts), 50):
+        part = pa.array((texts + texts)[k:k + 50], pa.string())
+        (ids, count), (want, lengths) = small.encode(part), whole.encode(part)
+        assert ids.tolist() == want.tolist() and count.tolist() == lengths.tolist()
+
+
+def test_token_files_hold_dictionaries_and_page_indexes(spark, docs, scratch_dir):
+    path = f"{scratch_dir}/layout"
+    token_files.write_token_files(docs, f"{folder()}/word_bpe_49k.json", path)
+    for file in glob.glob(f"{path}/*.parquet"):
+        group = pq.ParquetFile(file).metadata.row_group(0)
+        columns = {group.column(i).path_in_schema: group.column(i) for i in range(group.num_columns)}
+        assert group.total_byte_size <= token_files.ROW_GROUP_BYTES
+        assert all(c.has_column_index and c.has_offset_index for c in columns.values())
+        assert "RLE_DICTIONARY" in columns["tokens.list.element"].encodings
+
+
 def test_token_files_are_ordered_and_selective(spark, docs, scratch_dir):
     from tokenizers import Tokenizer
 
