@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from orderlake.llm.ragged import text_chunks
+from orderlake.llm.ragged import limit_batches, text_chunks
 
 FOLDS = 5
 #: Of longer texts only the first whole lines are used for training (all of them for scoring), which bounds the sample's memory.
@@ -82,6 +82,7 @@ def with_scores(docs: DataFrame, score: Callable[[list[str]], np.ndarray], carry
                 [*[batch.column(c) for c in carry], pa.array(np.concatenate([*scores, np.zeros(0)]), pa.float64())],
                 names=[*carry, name])
 
+    limit_batches(docs.sparkSession)
     return docs.select(*dict.fromkeys([*carry, text_col])).mapInArrow(apply, schema)
 
 

@@ -20,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlake.llm.ragged import starts_of
+from orderlake.llm.ragged import held, starts_of
 from orderlake.llm.token_files import END_ID, encode_documents, flat_tokens, part_offsets, save_token_rows
 
 SEQUENCE_TOKENS = 2048
@@ -57,6 +57,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, folder: str, size: int
     offsets = part_offsets(tokens)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held("pieces", lambda: None)  # lets go of the segments that the first pass left in this worker
         for batch in batches:
             flat, ends = flat_tokens(batch.column("tokens"))
             before = np.array([offsets[p] for p in batch.column("part").to_pylist()], np.int64)

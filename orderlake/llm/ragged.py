@@ -12,9 +12,12 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
 
 #: Characters of text that one array pass handles; bounds the memory of a task, not the text.
 CHUNK_CHARS = 1_500_000
+#: Bytes of an Arrow batch between Spark and Python.
+BATCH_BYTES = 8 << 20
 _SPACE_AFTER_SPACE = re.compile(r" (?<=\s )")
 _WORD_SPACE = re.compile(r" (?<!\s )")
 
@@ -142,6 +145,14 @@ def held(key, build: Callable):
     return _HELD[key]
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Let Spark hand texts and ids to Python in batches of BATCH_BYTES, however long the documents are.
+
+    Both sides hold a batch several times over.  The setting stays with the session, since plans run later.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+
+
 def give_back_memory() -> None:
     """Return freed memory to the system, which the C library would else keep for this worker (where it can)."""
     pa.default_memory_pool().release_unused()

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from orderlake.llm.links import (LINK_COLUMNS, collect_links, components, deal_blocks, group_pairs, group_starts,
                                  link_rows, pieces, stars, stored)
-from orderlake.llm.ragged import WordTable, held, starts_of, take_rows, text_chunks
+from orderlake.llm.ragged import WordTable, held, limit_batches, starts_of, take_rows, text_chunks
 from orderlake.operators.joins import broadcast_if_small
 
 WORDS, SIMILARITY = 5, 0.8
@@ -143,6 +143,7 @@ def distinct_codes(flat: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, np.
 
 def join_similar(docs: DataFrame, similarity: float = SIMILARITY, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per row: doc_id, class_id (the least id it is connected to by links) and n_links (other documents linked to it)."""
+    limit_batches(docs.sparkSession)
     chosen = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

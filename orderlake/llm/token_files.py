@@ -30,7 +30,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.llm.ragged import as_list_array, held, starts_of, take_rows
+from orderlake.llm.ragged import as_list_array, held, limit_batches, starts_of, take_rows
 from orderlake.llm.wordbytes import text_bytes, text_slices
 
 END_ID = 1
@@ -65,7 +65,7 @@ class SegmentTable:
     ``most`` segments are held, only the first half is kept, since frequent ones are met early.
     """
 
-    def __init__(self, tokenizer_file: str, most: int = 500_000):
+    def __init__(self, tokenizer_file: str, most: int = 400_000):
         from tokenizers import Tokenizer
 
         self.tokenizer, self.most = Tokenizer.from_file(tokenizer_file), most
@@ -176,6 +176,7 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id
                     schema=PIECE_SCHEMA)
                 start += int(lengths.sum())
 
+    limit_batches(docs.sparkSession)
     return docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).mapInArrow(
         encode, TOKEN_SCHEMA)
 
@@ -227,7 +228,7 @@ def read_tokens(spark: SparkSession, folder: str, condition: Column | None = Non
 def flat_tokens(column: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
     """The ids of a list column in one flat array, and the offset of each row in it."""
     offsets = column.offsets.to_numpy()
-    return np.ascontiguousarray(column.values.to_numpy(zero_copy_only=False), dtype="<u4"), offsets
+    return np.asarray(column.values, "<i4").view("<u4"), offsets
 
 
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:
