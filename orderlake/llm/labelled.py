@@ -86,6 +86,14 @@ def with_scores(docs: DataFrame, score: Callable[[list[str]], np.ndarray], carry
     return docs.select(*dict.fromkeys([*carry, text_col])).mapInArrow(apply, schema)
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, made longer until no column of ``df`` has it (in any case)."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def judged(scores: DataFrame, threshold: float) -> DataFrame:
     """doc_id, held_out, score and predicted (1 from the threshold on)."""
     return scores.select(F.col("doc_id").cast("long").alias("doc_id"), held_out(F.col("doc_id")).alias("held_out"), "score",

@@ -25,7 +25,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.llm.labelled import fit_logistic, judged, logistic, training_sample, with_scores
+from orderlake.llm.labelled import fit_logistic, free_name, judged, logistic, training_sample, with_scores
 from orderlake.llm.ragged import held, starts_of, text_chunks
 
 #: Documents per label that training may use.
@@ -187,4 +187,5 @@ def judge_quality(docs: DataFrame, labels: DataFrame, threshold: float = THRESHO
 
 def keep_good(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """``docs`` without those that score below the threshold."""
-    return with_scores(docs, scorer(docs, labels), name="_score").where(F.col("_score") >= threshold).drop("_score")
+    score = free_name(docs, "_score")
+    return with_scores(docs, scorer(docs, labels), name=score).where(F.col(score) >= threshold).drop(score)

@@ -139,12 +139,18 @@ class BoostedTrees:
         return total
 
 
+def split_values(values: np.ndarray, most: int = 64) -> np.ndarray:
+    """Where a feature may be split: below each of its values but the greatest, or at ``most`` quantiles of them."""
+    distinct = np.unique(values)[:-1]
+    return distinct if len(distinct) <= most else np.unique(np.quantile(distinct, np.linspace(0, 1, most), method="nearest"))
+
+
 def grow_tree(x: np.ndarray, gradient: np.ndarray, hessian: np.ndarray, depth: int = 2):
     """The split of least loss at each node, down to ``depth``; leaves are damped Newton steps."""
     leaf = lambda g, h: -RATE * g / (h + 1.0)
     best, total = (1e-6, None, None), gradient.sum() ** 2 / (hessian.sum() + 1.0)
     for f in range(x.shape[1]) if depth else ():
-        for cut in np.unique(x[:, f])[:-1][:64]:
+        for cut in split_values(x[:, f]):
             left = x[:, f] <= cut
             gain = sum(gradient[s].sum() ** 2 / (hessian[s].sum() + 1.0) for s in (left, ~left)) - total
             if gain > best[0]:
@@ -270,9 +276,10 @@ def redact(docs: DataFrame, model: BoostedTrees, text_col: str = "text") -> Data
 
     Where spans overlap, the later one leaves its mark too but removes only what is left.
     """
-    columns = docs.columns
-    found = find_personal_data(docs, model, text_col)
-    text, kinds = F.col(text_col), F.array(*[F.lit(f"[{kind.upper()}]") for kind in KINDS])
+    # The caller's columns wait in a struct, so that none can clash with those of the search.
+    waiting = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col(text_col).alias("text"))
+    found = find_personal_data(waiting, model)
+    text, kinds = F.col("text"), F.array(*[F.lit(f"[{kind.upper()}]") for kind in KINDS])
     ordered = F.array_sort(F.transform("_spans", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
     found = found.withColumn("_spans", ordered)
     # The end of what earlier spans removed, for each span and for the rest of the text.
@@ -281,4 +288,4 @@ def redact(docs: DataFrame, model: BoostedTrees, text_col: str = "text") -> Data
         F.substring(text, e + 1, F.greatest(s["start"] - e, F.lit(0))), kinds[s["kind"]]))
     rest = F.substring(text, F.array_max(F.col("_spans")["end"]) + 1, F.length(text))
     clean = F.when(F.size("_spans") > 0, F.concat(F.array_join(kept, ""), rest)).otherwise(text)
-    return found.withColumn(text_col, clean).select(*columns)
+    return found.select(*[(clean if c == text_col else F.col("row")[c]).alias(c) for c in docs.columns])

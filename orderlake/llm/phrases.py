@@ -169,7 +169,7 @@ def frequent_filter(docs: DataFrame, octets: int, least: int, longest: int) -> H
             yield survivors(part, summary)
 
     summaries = docs.mapInArrow(summarise, SUMMARY).repartition(parts, "part").sortWithinPartitions("part", "body")
-    return build_filter(summaries.mapInArrow(merge, "slot long"))
+    return build_filter(summaries.mapInArrow(merge, "slot long"), MOST_FILTER_BITS)
 
 
 def count_phrases(docs: DataFrame, least: int = LEAST_COUNT, longest: int = LONGEST,

@@ -19,6 +19,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
@@ -26,11 +27,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.llm.links import stored
-from orderlake.llm.wordbytes import GAP, WORD, build_filter, cut_words, hash_names, mix, slots_of, text_slices
+from orderlake.llm.wordbytes import (GAP, WORD, build_filter, count_distinct, cut_words, hash_names, mix, slots_of,
+                                     text_slices)
 
 LEAST_DOCS = 30
 #: Bytes of the first prefixes; each level doubles them.
-FIRST_BYTES = 4
+FIRST_BYTES = 8
+#: Bytes of text that are counted at once.
+CHUNK_BYTES = 16 << 20
 SMOOTHING = 5
 SCALE = 1_000_000_000
 TOP_TERMS = 50
@@ -61,7 +65,7 @@ def prefix_documents(docs: DataFrame, length: int, known: Broadcast | None) -> D
         for batch in batches:
             coded = batch.column(0).dictionary_encode()
             lang, langs, seeds = coded.indices.to_numpy().astype(np.int64), coded.dictionary, hash_names(coded.dictionary)
-            for start, texts in text_slices(batch.column(1)):
+            for start, texts in text_slices(batch.column(1), CHUNK_BYTES):
                 words = cut_words(texts, KINDS)
                 row, code, names = words.row, words.code, ended(words.names)
                 if known:
@@ -76,8 +80,8 @@ def prefix_documents(docs: DataFrame, length: int, known: Broadcast | None) -> D
                     continue
                 cut = pc.binary_slice(names, 0, length).dictionary_encode()
                 prefixes = cut.dictionary
-                once = np.unique(row * len(prefixes) + cut.indices.to_numpy()[code])
-                pairs, docs_of = np.unique(lang[start + once // len(prefixes)] * len(prefixes) + once % len(prefixes), return_counts=True)
+                once = pd.unique(row * len(prefixes) + cut.indices.to_numpy()[code])
+                pairs, docs_of = count_distinct(lang[start + once // len(prefixes)] * len(prefixes) + once % len(prefixes))
                 own, prefix = pairs // len(prefixes), pairs % len(prefixes)
                 slots = slots_of(mix(seeds[own], hash_names(prefixes)[prefix]))
                 yield pa.RecordBatch.from_arrays([langs.take(pa.array(own)), prefixes.take(pa.array(prefix)), pa.array(slots),
@@ -112,10 +116,10 @@ def term_counts(docs: DataFrame, terms: DataFrame) -> DataFrame:
             lang, source = batch.column(0).dictionary_encode(), batch.column(1).dictionary_encode()
             seeds, sources = hash_names(lang.dictionary), max(1, len(source.dictionary))
             group = lang.indices.to_numpy().astype(np.int64) * sources + source.indices.to_numpy()
-            for start, texts in text_slices(batch.column(2), 4 * (4 << 20)):
+            for start, texts in text_slices(batch.column(2), CHUNK_BYTES):
                 words = cut_words(texts, KINDS)
                 names = max(1, len(words.names))
-                pairs, n = np.unique(group[start + words.row] * names + words.code, return_counts=True)
+                pairs, n = count_distinct(group[start + words.row] * names + words.code)
                 own, name = pairs // names, pairs % names
                 kept = known.value.has(mix(seeds[own // sources], hash_names(ended(words.names))[name]))
                 own, name = own[kept], name[kept]

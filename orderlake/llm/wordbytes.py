@@ -10,6 +10,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
@@ -108,14 +109,25 @@ class HashFilter:
         return (self.packed[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8)) & 1 == 1
 
 
-def slots_of(hashes: np.ndarray, bits: int = MOST_FILTER_BITS) -> np.ndarray:
-    """The place of each 64-bit hash in a filter."""
-    return (hashes >> np.uint64(64 - bits)).astype(np.int64)
+def slots_of(hashes: np.ndarray) -> np.ndarray:
+    """The place of each 64-bit hash in a filter of full size."""
+    return (hashes >> np.uint64(64 - MOST_FILTER_BITS)).astype(np.int64)
 
 
-def build_filter(slots: DataFrame, bits: int = MOST_FILTER_BITS) -> HashFilter:
-    """The filter that holds all values of the column ``slot``; the driver gets its bits, never a row per value."""
-    place = F.col("slot") + 1
+def build_filter(slots: DataFrame, bits: int | None = None) -> HashFilter:
+    """The filter that holds all values of the column ``slot``; the driver gets its bits, never a row per value.
+
+    Without ``bits`` there are 16 or more per value, up to MOST_FILTER_BITS in all.
+    """
+    if bits is None:
+        bits = min(MOST_FILTER_BITS, max(_BLOCK_BITS, (16 * slots.count()).bit_length()))
+    place = F.shiftright("slot", MOST_FILTER_BITS - bits) + 1
     blocks = slots.groupBy(F.bitmap_bucket_number(place).alias("number")).agg(
         F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("block"))
     return HashFilter([(r["number"], r["block"]) for r in blocks.collect()], bits)
+
+
+def count_distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys in order of appearance, and how often each occurs."""
+    codes, distinct = pd.factorize(keys)
+    return distinct, np.bincount(codes, minlength=len(distinct))

@@ -144,6 +144,19 @@ def test_long_texts_stand_in_where_a_label_has_no_others(spark):
     assert all(len(t) <= MOST_SAMPLE_CHARS and set(t.split("\n")) == {"a line of a long book"} for t, k in zip(texts, known) if k)
 
 
+def test_columns_of_any_name_come_through(spark):
+    docs = spark.createDataFrame([(1, "mail a@b.example", 0.5, "e", "r", "t")], "doc_id long, text string, _score double, _email string, row string, _spans string")
+    labels = spark.createDataFrame([(1, 1, 0)], "doc_id long, quality int, toxic int")
+    assert toxicity.drop_toxic(docs, labels).collect() == line_quality.keep_good(docs, labels).collect() == docs.collect()
+    assert [tuple(r) for r in personal_data.redact(docs, personal_data.BoostedTrees()).collect()] == [(1, "mail [EMAIL]", 0.5, "e", "r", "t")]
+
+
+def test_splits_reach_over_all_values():
+    assert personal_data.split_values(np.array([3, 1, 2, 1])).tolist() == [1, 2]
+    many = personal_data.split_values(np.arange(1000.0))
+    assert len(many) == 64 and many[0] == 0 and many[-1] == 998
+
+
 def test_judged_columns(spark):
     scores = spark.createDataFrame([(1, 0.2), (None, 0.9)], "doc_id long, score double")
     assert [tuple(r)[2:] for r in judged(scores, 0.3).collect()] == [(0.2, 0), (0.9, 1)]
