@@ -52,3 +52,10 @@ def lake_inventory(spark: SparkSession, root: str) -> DataFrame:
 def shard_throughput(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
     return monitoring.shard_throughput(read_table(spark, root, ORDER_STREAM))
+
+
+def alarm_incidents(spark: SparkSession, root: str) -> DataFrame:
+    """Every alarm of a rule from its start to its end, with the errors logged meanwhile."""
+    use_utc(spark)
+    return monitoring.alarm_incidents(read_table(spark, root, METRIC_POINTS), read_table(spark, root, ALARM_RULES),
+                                      read_table(spark, root, LOG_LINES))

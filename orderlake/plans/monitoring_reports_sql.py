@@ -145,3 +145,23 @@ SELECT shard_id,
 FROM order_stream
 GROUP BY 1, 2
 """
+
+# Alarm periods less their row number give one value per unbroken run.
+ALARM_INCIDENTS_SQL = ALARM_STATES_CTE + r"""
+, alarms AS (
+    SELECT s.*, p // step - row_number() OVER (PARTITION BY rule_name ORDER BY p) AS run
+    FROM states s WHERE state = 'ALARM'
+),
+incidents AS (
+    SELECT rule_name, make_timestamp(min(p)) AS started_at, make_timestamp(max(p) + any_value(a.step)) AS ended_at,
+           count(*) AS alarm_periods, max(value) AS peak_value,
+           max(p) = (SELECT max(p) FROM states s WHERE s.rule_name = a.rule_name) AS is_open,
+           make_timestamp(min(p) - (any_value(r.evaluation_periods) - 1) * any_value(a.step)) AS logs_from
+    FROM alarms a JOIN alarm_rules r USING (rule_name) GROUP BY rule_name, run
+),
+errors AS (SELECT * FROM log_lines WHERE regexp_matches(message, '(^|[^\p{L}\p{N}_])(?i:error)([^\p{L}\p{N}_]|$)'))
+SELECT rule_name, started_at, ended_at, alarm_periods, peak_value, is_open,
+       count(e.message) AS error_lines, first(e.message ORDER BY e.ts, e.message) AS first_error
+FROM incidents i LEFT JOIN errors e ON e.ts >= i.logs_from AND e.ts < i.ended_at
+GROUP BY ALL
+"""

@@ -122,13 +122,13 @@ def publish_table(spark: SparkSession, df: DataFrame, name: str, path: str) -> N
     spark.catalog.refreshTable(name)
 
 
-def switch_table(spark: SparkSession, name: str, path: str, fmt: str = "parquet") -> None:
+def switch_table(spark: SparkSession, name: str, path: str, fmt: str = "parquet", **options: str) -> None:
     """Point catalog table ``name`` at ``path`` (created on first use); readers of the table switch with it."""
     if spark.catalog.tableExists(name):
         spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
         spark.catalog.refreshTable(name)
     else:
-        spark.catalog.createTable(name, path=path, source=fmt)
+        spark.catalog.createTable(name, path=path, source=fmt, **options)
 
 
 def stage_table(df: DataFrame, purpose: str) -> DataFrame:

@@ -135,3 +135,55 @@ def test_fact_days_are_replaced_and_others_stay(spark, scratch_dir):
         lake_writes.replace_days(spark.createDataFrame(rows, schema), "facts_by_day", f"{scratch_dir}/facts")
     assert sorted((r.order_id, r.order_day) for r in spark.table("facts_by_day").collect()) == [
         ("a", 1), ("c", 2), ("d", 3)]
+
+
+def test_complete_objects_end_at_the_first_error():
+    from orderlake.operators.recovery import complete_objects
+    # Hand-made broken arrays.
+    assert complete_objects(' [ {"a": 1} , 7, {"b": [1, {"c": "]"}]}, {"d": ') == ['{"a": 1}', '{"b": [1, {"c": "]"}]}']
+    assert complete_objects('[{"a": 1},, {"b": 2}]') == complete_objects('[{"a": 1} {"b": 2}]') == ['{"a": 1}']
+    assert complete_objects('[{"a": 1}] x') == ['{"a": 1}']
+    assert complete_objects('[{"a": NaN}, {"b": 2}]') == complete_objects("[") == complete_objects("{}") == complete_objects("[" * 100_000) == []
+
+
+def _recovery_by_hand(lines) -> list[tuple]:
+    """Recovered (order_id, quantity, items_viewed, price, file) with plain JSON parsing."""
+    import json
+    import re
+    from orderlake.operators.recovery import complete_objects
+    number = lambda v: (float(v) if type(v) in (int, float) else
+                        float(v) if isinstance(v, str) and re.fullmatch(r"\s*-?(0|[1-9]\d*)(\.\d+)?([eE][+-]?\d+)?\s*", v) else None)
+    out = []
+    for path, line in lines:
+        if not line.strip(" "):
+            continue
+        try:
+            doc = json.loads(line)
+            elements = doc if isinstance(doc, list) else [doc]
+            whole = True
+        except ValueError:
+            elements, whole = [json.loads(t) for t in complete_objects(line)], False
+        for e in elements:
+            if isinstance(e, dict) and isinstance(e.get("order_id"), str):
+                kinds = {f: {"string": (str,), "boolean": (bool,)}.get(raw_zone.declared_type(f), (int, float)) for f in raw_zone.RECORD_FIELDS}
+                sound = all(e.get(f) is None or (isinstance(e[f], k) and (k == (bool,) or not isinstance(e[f], bool))) for f, k in kinds.items())
+                if not (whole and sound):
+                    items = number(e.get("items_viewed"))
+                    out.append((e["order_id"], number(e.get("quantity")), None if items is None else int(items), number(e.get("price")), path))
+    return out
+
+
+def test_recovery_equals_plain_parsing_and_lands_once(spark, sf001, odd, scratch_dir):
+    for root in (odd, sf001):
+        lines = spark.read.parquet(f"{root}/raw_order_lines.parquet")
+        folder = f"{scratch_dir}/{root.split('/')[-1]}"
+        got = batch_etl.recover_quarantined(spark, lines, folder)
+        rows = [tuple(r) for r in got.select("order_id", "quantity", "items_viewed", "price", "file_path").collect()]
+        assert sorted(rows, key=str) == sorted(_recovery_by_hand([(r.file_path, r.line) for r in lines.collect()]), key=str)
+        landed = raw_zone.read_raw_lines(spark, folder)
+        zone = lines.select("file_path", "line_number", "line").unionByName(landed)
+        count = landed.count()
+        assert count and raw_zone.raw_records(landed).where("is_corrupt").count() == 0
+        again = batch_etl.recover_quarantined(spark, zone, folder)
+        assert again.count() == got.count() and again.where("is_new").count() == 0
+        assert raw_zone.read_raw_lines(spark, folder).count() == count

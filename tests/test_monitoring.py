@@ -14,6 +14,7 @@ CASES = [
     (monitoring_reports.metric_rollup, monitoring_reports_sql.METRIC_ROLLUP_SQL),
     (monitoring_reports.evaluate_alarms, monitoring_reports_sql.EVALUATE_ALARMS_SQL),
     (monitoring_reports.alarm_transitions, monitoring_reports_sql.ALARM_TRANSITIONS_SQL),
+    (monitoring_reports.alarm_incidents, monitoring_reports_sql.ALARM_INCIDENTS_SQL),
     (monitoring_reports.trailing_total, monitoring_reports_sql.TRAILING_TOTAL_SQL),
     (monitoring_reports.monitoring_panels, monitoring_reports_sql.MONITORING_PANELS_SQL),
     (monitoring_reports.recent_errors, monitoring_reports_sql.RECENT_ERRORS_SQL),
