@@ -70,7 +70,8 @@ def cut_words(texts: pa.Array, kinds: np.ndarray) -> Words:
     words = pa.Array.from_buffers(pa.binary(), len(begin), [None, pa.py_buffer(ends), pa.py_buffer(flat)])
     coded = words.dictionary_encode()
     row = np.searchsorted(starts, begin, side="right") - 1
-    return Words(row, row + np.cumsum(kind == BORDER)[begin], coded.indices.to_numpy().astype(np.int64), coded.dictionary)
+    piece = row + np.cumsum(kind == BORDER)[begin] if BORDER in kinds else row
+    return Words(row, piece, coded.indices.to_numpy().astype(np.int64), coded.dictionary)
 
 
 def hash_names(names: pa.Array, seed: int = 0) -> np.ndarray:
