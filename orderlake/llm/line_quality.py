@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.llm.labelled import fit_logistic, free_name, judged, logistic, training_sample, with_scores
-from orderlake.llm.ragged import held, starts_of, text_chunks
+from orderlake.llm.ragged import give_back_memory, held, starts_of, text_chunks
 
 #: Documents per label that training may use.
 SAMPLE_PER_CLASS = 1500
@@ -172,6 +172,8 @@ def scorer(docs: DataFrame, labels: DataFrame, target: str = "quality",
     if len(set(known.tolist())) < 2:
         return lambda texts: np.ones(len(texts))
     field = train_field(texts, known)
+    del texts
+    give_back_memory()
 
     def score(texts: list[str]) -> np.ndarray:
         held("lines", lambda: None)  # lets go of word tables that earlier stages left in this worker

@@ -25,6 +25,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderlake.llm.ragged import give_back_memory
+
 KINDS = ("email", "ip", "card", "phone")
 # Strict patterns.  Possessive repeats can't recurse or backtrack on long texts, and a match starts
 # where the last one ended or at the begin of a run, so that long runs are scanned once.
@@ -232,8 +234,11 @@ def train_trees(docs: DataFrame, text_col: str = "text") -> BoostedTrees:
     examples = found.select(F.xxhash64("_text").alias("_drawn"), F.posexplode(F.concat(positive, negative)).alias("_place", "x"))
     rows = examples.orderBy(F.xxhash64("_drawn", "_place")).limit(MOST_EXAMPLES).select("x").collect()
     table = np.array([r["x"] for r in rows], float).reshape(len(rows), -1)
+    del rows
     table = table[np.lexsort(table.T)] if len(table) else np.zeros((0, 1))
-    return boost(table[:, :-1], table[:, -1])
+    model = boost(table[:, :-1], table[:, -1])
+    give_back_memory()
+    return model
 
 
 def kind_of(value: Column) -> Column:

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.llm.labelled import fit_logistic, free_name, judged, logistic, training_sample, with_scores
-from orderlake.llm.ragged import WordTable, held, starts_of, take_rows
+from orderlake.llm.ragged import WordTable, give_back_memory, held, starts_of, take_rows
 
 WINDOW, STRIDE = 32, 16
 WIDTH, HIDDEN = 16, 8
@@ -320,6 +320,8 @@ def scorer(docs: DataFrame, labels: DataFrame, target: str = "toxic",
     if len(set(known.tolist())) < 2:
         return lambda texts: np.zeros(len(texts))
     shared, key = docs.sparkSession.sparkContext.broadcast(train_network(texts, known)), uuid.uuid4().hex
+    del texts
+    give_back_memory()
 
     def score(texts: list[str]) -> np.ndarray:
         return score_texts(texts, shared.value, held(key, lambda: input_table(shared.value)))
