@@ -107,7 +107,9 @@ class KeyedState:
         path, upto = self._manifest_entry(spark)
         if path is None:
             return None, -1
-        return spark.read.schema(self._log_df(spark).schema).parquet(path), upto
+        if "log" not in self._schema:
+            self._log_df(spark)
+        return spark.read.schema(self._schema["log"]).parquet(path), upto
 
     def tail(self, spark: SparkSession, upto: int, through_batch: int | None = None) -> DataFrame | None:
         """Log rows written after the compacted version covering ``upto``."""
