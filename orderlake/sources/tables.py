@@ -7,6 +7,7 @@ column pruning into the scan.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 # The typed line zone: one row per landed stream record.
@@ -50,3 +51,13 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 def landed_orders(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, LANDED_ORDERS)
+
+
+def read_if_there(spark: SparkSession, path: str, schema) -> DataFrame | None:
+    """The Parquet rows under ``path``, or None where nothing was written yet; any other error is raised."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise

@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 
 from orderlake.operators import monitoring
 from orderlake.operators.joins import broadcast_if_small
-from orderlake.streaming.ingest import TRIGGER_INTERVAL
-from orderlake.streaming.keyed_state import read_if_there
+from orderlake.sources.tables import read_if_there
+from orderlake.streaming.changes import TRIGGER_INTERVAL
 
 STATE_COLUMNS = ["rule_name", "period_start", "value", "state"]
 EMITTED_SCHEMA = ("rule_name string, period_s int, treat_missing_data string, period_start timestamp, "

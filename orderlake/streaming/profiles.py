@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from orderlake.operators import keyed
 from orderlake.sources import lake_writes
-from orderlake.streaming.ingest import TRIGGER_INTERVAL, write_batch
+from orderlake.streaming.changes import TRIGGER_INTERVAL, write_batch
 
 PROFILE_WRITE_SCHEMA = ("customer_id string, age int, location string, created_date string, "
                         "loyalty_tier string, email string, total_purchases int, last_purchase_date string, "
