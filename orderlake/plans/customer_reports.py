@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlake.operators import cleaning, profile_history, retention
-from orderlake.session import use_utc
+from orderlake.operators import as_known, cleaning, profile_history, reach, retention
+from orderlake.plans.order_reports import enriched_clean_orders
+from orderlake.session import fresh_folder, use_utc
 from orderlake.sources.tables import PROFILE_WRITES, landed_orders, read_table
 
 
@@ -26,3 +27,19 @@ def customer_retention_cohorts(spark: SparkSession, root: str) -> DataFrame:
     """Weekly retention of customers by the week of their first clean order."""
     use_utc(spark)
     return retention.retention_cohorts(cleaning.clean_orders(landed_orders(spark, root)))
+
+
+def daily_revenue_as_known(spark: SparkSession, root: str) -> DataFrame:
+    """How late and corrected orders changed the revenue of each order date."""
+    use_utc(spark)
+    return as_known.daily_revenue_as_known(landed_orders(spark, root))
+
+
+REACH_TABLE = "customer_reach_by_day"
+
+
+def customer_reach(spark: SparkSession, root: str, table: str = REACH_TABLE) -> DataFrame:
+    """Summarise the customers of every order date anew and answer weeks, months and segments from that."""
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    reach.store_sketches(enriched_clean_orders(spark, root), table, fresh_folder(spark, "customer-reach"))
+    return reach.customer_reach(spark, table)

@@ -43,3 +43,30 @@ SELECT cohort_week, CAST((week - cohort_week) / 7 AS INTEGER) AS weeks_since, co
 FROM placed JOIN sizes USING (cohort_week)
 GROUP BY cohort_week, week, cohort_customers
 """
+
+DAILY_REVENUE_AS_KNOWN_SQL = CLEAN_ORDERS_CTE + """
+, handled AS (
+    SELECT *, CAST(try_cast(processed_timestamp AS TIMESTAMP) AS DATE) AS handled_on FROM valid WHERE order_ts IS NOT NULL
+),
+known AS (SELECT DISTINCT handled_on AS known_on FROM handled),
+counted AS (
+    SELECT known_on, CAST(order_ts AS DATE) AS placed_on, total_amount
+    FROM known JOIN handled ON handled_on <= known_on
+    QUALIFY row_number() OVER (
+        PARTITION BY known_on, order_id
+        ORDER BY try_cast(processed_timestamp AS TIMESTAMP) DESC, length(ltrim(kinesis_sequence_number, '0')) DESC,
+                 ltrim(kinesis_sequence_number, '0') DESC) = 1
+),
+totals AS (
+    SELECT placed_on, known_on, count(*) AS n, sum(CAST(total_amount AS DECIMAL(18,2))) AS revenue FROM counted GROUP BY ALL
+),
+steps AS (
+    SELECT placed_on, known_on, coalesce(n, 0) AS n, coalesce(revenue, 0) AS revenue,
+           lag(coalesce(n, 0), 1, 0) OVER w AS n_before, lag(coalesce(revenue, 0), 1, 0) OVER w AS revenue_before
+    FROM (SELECT DISTINCT placed_on FROM totals) CROSS JOIN known LEFT JOIN totals USING (placed_on, known_on)
+    WINDOW w AS (PARTITION BY placed_on ORDER BY known_on)
+)
+SELECT placed_on AS order_date, known_on, n AS order_count, CAST(revenue AS DOUBLE) AS total_revenue,
+       CAST(revenue - revenue_before AS DOUBLE) AS revenue_change
+FROM steps WHERE n <> n_before OR revenue <> revenue_before
+"""

@@ -13,6 +13,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from orderlake.session import fresh_folder
 
@@ -43,20 +44,36 @@ def replace_days(df: DataFrame, table: str, root: str) -> str:
 
     Only the list of days reaches the driver.
     """
-    spark, path = df.sparkSession, run_folder(root)
+    path = run_folder(root)
     write_processed(df, path)
+    point_days(df.sparkSession, table, path, df.schema, root)
+    return path
+
+
+def point_days(spark: SparkSession, table: str, path: str, schema: StructType, root: str) -> set[tuple[int, ...]]:
+    """Point each day that has rows under ``path`` at its folder there, one by one; returns these days.
+
+    ``table`` is created on first use.  A reader sees a day as it was or as it is now, never without its rows.
+    """
     if not spark.catalog.tableExists(table):
-        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
         spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet "
                   f"PARTITIONED BY ({', '.join(PARTITION_COLUMNS)}) LOCATION '{root}'")
-    days = [[f"{c}={day[c]}" for c in PARTITION_COLUMNS]
-            for day in spark.read.parquet(path).select(*PARTITION_COLUMNS).distinct().collect()]
-    if days:
-        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS " + ", ".join(f"PARTITION ({', '.join(d)})" for d in days))
-        spark.sql(f"ALTER TABLE {table} ADD " + " ".join(
-            f"PARTITION ({', '.join(d)}) LOCATION '{path}/{'/'.join(d)}'" for d in days))
-        spark.catalog.refreshTable(table)
-    return path
+    days = {tuple(r) for r in spark.read.schema(schema).parquet(path).select(*PARTITION_COLUMNS).distinct().collect()}
+    known = {r[0] for r in spark.sql(f"SHOW PARTITIONS {table}").collect()}
+    for day in sorted(days):
+        parts = [f"{c}={v}" for c, v in zip(PARTITION_COLUMNS, day)]
+        action = "PARTITION ({}) SET LOCATION '{}'" if "/".join(parts) in known else "ADD PARTITION ({}) LOCATION '{}'"
+        spark.sql(f"ALTER TABLE {table} " + action.format(", ".join(parts), f"{path}/{'/'.join(parts)}"))
+    spark.catalog.refreshTable(table)
+    return days
+
+
+def drop_days(spark: SparkSession, table: str, days: set[tuple[int, ...]]) -> None:
+    """Take ``days`` out of ``table``; their files stay."""
+    for day in sorted(days):
+        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({', '.join(f'{c}={v}' for c, v in zip(PARTITION_COLUMNS, day))})")
+    spark.catalog.refreshTable(table)
 
 
 def write_summary(df: DataFrame, root: str, name: str, table: str) -> str:

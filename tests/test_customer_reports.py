@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from orderlake.operators import profile_history
+from orderlake.operators import profile_history, reach
 from orderlake.plans import customer_reports, customer_reports_sql
 from orderlake.plans.order_reports import enriched_clean_orders
 from tests.oracle import assert_same_rows
@@ -16,6 +16,7 @@ CASES = [
     (customer_reports.orders_with_profile_as_of, customer_reports_sql.ORDERS_WITH_PROFILE_AS_OF_SQL),
     (customer_reports.customer_profile_history, customer_reports_sql.CUSTOMER_PROFILE_HISTORY_SQL),
     (customer_reports.customer_retention_cohorts, customer_reports_sql.CUSTOMER_RETENTION_COHORTS_SQL),
+    (customer_reports.daily_revenue_as_known, customer_reports_sql.DAILY_REVENUE_AS_KNOWN_SQL),
 ]
 
 
@@ -45,3 +46,32 @@ def test_profile_in_force_at_borders(spark):
     assert [tuple(r)[3:] for r in rows] == [(None, None, None), (None, None, None), (None, "CA", at(10)), (None, "CA", at(10)),
                                             ("Silver", None, at(10, 30)), ("Silver", None, at(10, 30)), (None, None, None)]
     assert profile_history.attach_profile_as_of(orders, writes.limit(0)).where("loyalty_tier is null").count() == 7
+
+
+def test_reach_is_close_and_only_changed_days_are_replaced(spark, sf001, tmp_path):
+    orders = enriched_clean_orders(spark, sf001).select(
+        "customer_id", "customer_segment", "order_timestamp", "order_year", "order_month", "order_day").persist()
+    table, root = "reach_test", str(tmp_path)
+
+    def check(orders):
+        day = F.to_date("order_timestamp")
+        rows = orders.select("customer_id", F.explode(F.array("customer_segment", F.lit("All"))).alias("segment"), day.alias("day"))
+        exact = {}
+        for period in ("week", "month"):
+            start = F.to_date(F.date_trunc(period, "day"))
+            for r in rows.groupBy(start.alias("s"), "segment").agg(F.count("*").alias("n"), F.countDistinct("customer_id").alias("c")).collect():
+                exact[period, r.s, r.segment] = (r.n, r.c)
+        got = {tuple(r)[:3]: tuple(r)[3:] for r in reach.customer_reach(spark, table).collect()}
+        assert got.keys() == exact.keys()
+        assert all(got[k][0] == n and abs(got[k][1] - c) <= 0.05 * c for k, (n, c) in exact.items())
+
+    reach.store_sketches(orders, table, root)
+    check(orders)
+    stored = {r[0] for r in spark.table(table).select(F.col("_metadata.file_path")).distinct().collect()}
+    gone, changed = dt.date(2026, 3, 10), dt.date(2026, 3, 11)
+    day = F.to_date("order_timestamp")
+    orders = orders.where((day != gone) & ((day != changed) | (F.col("customer_segment") != "Gen X")))
+    reach.store_sketches(orders, table, root, [gone, changed])
+    check(orders)
+    now = {r[0] for r in spark.table(table).select(F.col("_metadata.file_path")).distinct().collect()}
+    assert len(now - stored) == 1 and len(stored - now) == 2
