@@ -42,15 +42,21 @@ def lookup_orders(landed: DataFrame, requests: DataFrame) -> DataFrame:
     return keyed_orders(wanted)
 
 
+def rows_of_their_orders(landed: DataFrame, customers: DataFrame) -> DataFrame:
+    """All rows of the orders that ever had one of ``customers``: enough to find the current row of each."""
+    ever = joins.join_key_set(landed.select("order_id", "customer_id"), customers, "customer_id")
+    return joins.join_key_set(landed, ever, "order_id")
+
+
 def orders_by_customer(landed: DataFrame, requests: DataFrame) -> DataFrame:
     """All current orders, all columns, of the requested customers.
 
     The customer of an order is taken from its current row, so the key
-    filter applies after the dedup.
+    filter applies after the dedup, which sees only orders that may qualify.
     """
-    current = keyed_orders(landed)
-    return joins.join_key_set(current, joins.requested_keys(requests, "customer_id"), "customer_id").select(
-        *LANDED_COLUMNS)
+    customers = joins.requested_keys(requests, "customer_id")
+    current = keyed_orders(rows_of_their_orders(landed, customers))
+    return joins.join_key_set(current, customers, "customer_id").select(*LANDED_COLUMNS)
 
 
 def lookup_customers(writes: DataFrame, requests: DataFrame) -> DataFrame:
@@ -66,7 +72,7 @@ def customer_order_history(landed: DataFrame, writes: DataFrame, requests: DataF
     mine = joins.join_key_set(landed, keys, "customer_id")
     current = (mine.where(F.col("order_id").isNotNull()).groupBy("customer_id")
                .agg(F.countDistinct("order_id").alias("current_orders")))
-    clean = (cleaning.clean_orders(landed).transform(lambda df: joins.join_key_set(df, keys, "customer_id"))
+    clean = (cleaning.clean_orders(rows_of_their_orders(landed, keys)).transform(lambda df: joins.join_key_set(df, keys, "customer_id"))
              .groupBy("customer_id")
              .agg(F.count("*").alias("clean_orders"), money_sum(F.col("total_amount")).alias("clean_revenue")))
     return (keys.join(profiles, "customer_id", "left")
