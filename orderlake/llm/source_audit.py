@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.llm.links import stored
+from orderlake.llm.ragged import limit_batches
 from orderlake.llm.wordbytes import (GAP, WORD, build_filter, count_distinct, cut_words, hash_names, mix, slots_of,
                                      text_slices)
 
@@ -167,6 +168,7 @@ def source_differences(docs: DataFrame, least: int = LEAST_DOCS, top: int = TOP_
     Part ``pair``: every other source of the language.  Part ``term``: up to ``top`` terms that the source
     uses more than its language.
     """
+    limit_batches(docs.sparkSession)
     docs = named(docs, text_col, lang_col, source_col)
     terms = stored(frequent_terms(docs, least), "terms")
     counts = stored(term_counts(docs, terms), "term-counts")

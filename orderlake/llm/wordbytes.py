@@ -66,10 +66,11 @@ def cut_words(texts: pa.Array, kinds: np.ndarray) -> Words:
     begin = np.flatnonzero(first)
     ends = np.zeros(len(begin) + 1, np.int32)
     np.cumsum(np.flatnonzero(last) - begin + 1, out=ends[1:])
+    del heads, first, last
     flat = _LOWER[data[inside]]
     words = pa.Array.from_buffers(pa.binary(), len(begin), [None, pa.py_buffer(ends), pa.py_buffer(flat)])
     coded = words.dictionary_encode()
-    row = np.searchsorted(starts, begin, side="right") - 1
+    row = np.repeat(np.arange(len(starts)), np.diff(np.searchsorted(begin, starts), append=len(begin)))
     piece = row + np.cumsum(kind == BORDER)[begin] if BORDER in kinds else row
     return Words(row, piece, coded.indices.to_numpy().astype(np.int64), coded.dictionary)
 

@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from orderlake.llm.ragged import BATCH_BYTES
 from orderlake.llm.source_audit import source_differences
 
 
@@ -60,3 +61,9 @@ def test_documents_equal_plain_loops(spark, odd):
 
 def test_empty_table_has_no_differences(spark):
     assert source_differences(spark.createDataFrame([], "lang string, source string, text string")).count() == 0
+
+
+def test_texts_reach_the_tasks_in_bounded_batches(spark):
+    spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
+    source_differences(spark.createDataFrame([("en", "a", "word")], "lang string, source string, text string"))
+    assert int(spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch")) == BATCH_BYTES
