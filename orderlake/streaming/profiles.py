@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.operators import keyed
+from orderlake.session import quick_checkpoints
 from orderlake.sources import lake_writes
 from orderlake.streaming.changes import TRIGGER_INTERVAL, write_batch
 
@@ -48,7 +49,8 @@ def start_profile_upsert(stream: DataFrame, root: str, available_now: bool = Fal
     writer = (latest_writes(stream).writeStream.outputMode("update").foreachBatch(write_changes)
               .option("checkpointLocation", checkpoint(root)))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=TRIGGER_INTERVAL)
-    return writer.start()
+    with quick_checkpoints(stream.sparkSession, checkpoint(root)):
+        return writer.start()
 
 
 def read_customer_table(spark: SparkSession, root: str, batch_id: int | None = None) -> DataFrame:
